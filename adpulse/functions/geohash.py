@@ -9,7 +9,7 @@ is detected and corrected exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet, in digit order.
@@ -20,33 +20,44 @@ _AXIS_BITS = 30
 _CELLS = 1 << _AXIS_BITS
 
 
-def _quantise(v: Column, lo: float, hi: float) -> Column:
+def _cell_index(v: Column, lo: float, hi: float) -> Column:
+    """30-bit cell index of ``v`` on [lo, hi], equal to 30 bisection steps."""
     span = hi - lo
-    i = F.least(F.floor((v - lo) / span * _CELLS), F.lit(_CELLS - 1)).cast("bigint")
+    q = F.least(F.floor((v - lo) / span * _CELLS), F.lit(_CELLS - 1)).cast("bigint")
     # Undo a quotient rounded up past the cell edge.
-    return F.when(i * (span / _CELLS) + lo > v, i - 1).otherwise(i)
+    return q - (q * (span / _CELLS) + lo > v).cast("bigint")
 
 
 def _spread(x: Column) -> Column:
-    """Put bit k of a 30-bit value at bit 2k."""
-    masks = [(16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
-             (2, 0x3333333333333333), (1, 0x5555555555555555)]
-    for shift, mask in masks:
-        x = x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
-    return x
+    """Bit k of ``x`` moved to bit 2k: its binary digits read as a base-4 number."""
+    return F.conv(F.bin(x), 4, 10).cast("bigint")
 
 
 def geohash(lat: Column, lon: Column, precision: int = 12) -> Column:
-    """Geohash of (lat, lon) as text of ``precision`` characters (1..12).
+    """Geohash of double columns (lat, lon) in ``precision`` characters (1..12).
 
-    Both inputs must be doubles already checked to lie in [-90, 90] and
-    [-180, 180]; other values give meaningless cells.
+    NULL outside [-90, 90] x [-180, 180]. Every intermediate value is used
+    once, so the expression stays small even when the optimizer inlines the
+    inputs into pushed-down predicates.
     """
     if not 1 <= precision <= 12:
         raise ValueError("precision must be between 1 and 12")
-    code = F.shiftleft(_spread(_quantise(lon, -180.0, 180.0)), 1).bitwiseOR(
-        _spread(_quantise(lat, -90.0, 90.0))
-    )
+    code = F.shiftleft(_spread(_cell_index(lon, -180.0, 180.0)), 1) + _spread(_cell_index(lat, -90.0, 90.0))
     digits = F.lpad(F.conv(code.cast("string"), 10, 32), 12, "0")
     cell = F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)
-    return cell if precision == 12 else F.substring(cell, 1, precision)
+    if precision < 12:
+        cell = F.substring(cell, 1, precision)
+    valid = lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
+    return F.when(valid, cell)
+
+
+def add_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geohash",
+                precision: int = 12) -> DataFrame:
+    """Add column ``out`` holding the geohash of double expressions (lat, lon).
+
+    The coordinates are projected once into their own columns first, so text
+    parsing behind them runs once per row.
+    """
+    la, lo = f"_{out}_lat", f"_{out}_lon"
+    df = df.withColumns({la: lat, lo: lon})
+    return df.withColumn(out, geohash(F.col(la), F.col(lo), precision)).drop(la, lo)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adpulse.functions.geohash import geohash
+from adpulse.functions.geohash import add_geohash
 from adpulse.functions.ids import primary_user_id
 from adpulse.functions.numbers import java_double_or_null
 
@@ -55,9 +55,7 @@ def distinct_coordinates(log: DataFrame) -> DataFrame:
 def with_geohash(df: DataFrame, precision: int = 12, lat: str = "lat", lon: str = "long",
                  out: str = "geohash") -> DataFrame:
     """Add the geohash cell of each row's stored coordinates (NULL outside the globe)."""
-    la, lo = coordinate_value(lat), coordinate_value(lon)
-    valid = (la >= -90.0) & (la <= 90.0) & (lo >= -180.0) & (lo <= 180.0)
-    return df.withColumn(out, F.when(valid, geohash(la, lo, precision)))
+    return add_geohash(df, coordinate_value(lat), coordinate_value(lon), out, precision)
 
 
 def coordinate_geohashes(log: DataFrame) -> DataFrame:
@@ -66,15 +64,13 @@ def coordinate_geohashes(log: DataFrame) -> DataFrame:
     return with_geohash(pairs).where(F.col("geohash").isNotNull())
 
 
-def business_from_body(body: Column | str = "body") -> Column:
-    """District text of a geocoder reply; '' for failures and malformed replies.
+def business_from_reply(reply: Column) -> Column:
+    """District text of a parsed geocoder reply; '' for failures and unparsable replies.
 
     With status 0, the reply's ``business`` when non-empty, else all POI tags
     joined with no separator. Any other status, an empty body or text that is
     not JSON gives ''.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    reply = F.from_json(body, GEOCODER_REPLY_SCHEMA, {"mode": "PERMISSIVE"})
     business = reply["result"]["business"]
     pois = F.coalesce(reply["result"]["pois"], F.array().cast("array<struct<tag:string>>"))
     poi_text = F.array_join(F.transform(pois, lambda p: F.coalesce(p["tag"], F.lit(""))), "")
@@ -84,8 +80,10 @@ def business_from_body(body: Column | str = "body") -> Column:
 
 
 def parse_geocoder_responses(responses: DataFrame) -> DataFrame:
-    """(lat, long, business) for every stored reply."""
-    return responses.select("lat", "long", business_from_body("body").alias("business"))
+    """(lat, long, business) for every stored reply; each body is parsed once."""
+    parsed = responses.select(
+        "lat", "long", F.from_json("body", GEOCODER_REPLY_SCHEMA, {"mode": "PERMISSIVE"}).alias("_reply"))
+    return parsed.select("lat", "long", business_from_reply(F.col("_reply")).alias("business"))
 
 
 def business_dictionary(log: DataFrame, responses: DataFrame, precision: int = 12) -> DataFrame:
