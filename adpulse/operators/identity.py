@@ -16,11 +16,13 @@ cuts the lineage and lets a lost executor's work be recomputed from there.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import all_user_ids, primary_user_id
-from adpulse.operators.tags import event_tag_rows, identified
+from adpulse.operators.tags import event_tag_rows, identified, with_event_tag_array
 from adpulse.session import checkpoint_dir
 
 MAX_ROUNDS = 64
@@ -46,10 +48,14 @@ def identity_vertices(log: DataFrame, app_dictionary: DataFrame, stopwords: Data
     """(id, tag, weight): a row's event tags go to its primary ID, plus one
     weight-0 tag per ID of the row; the row's other IDs get nothing."""
     rows = identified(log)
-    tags = event_tag_rows(rows, app_dictionary, stopwords, business, ["user_key"], base_weight)
-    id_tags = rows.select("user_key", F.explode(all_user_ids()).alias("tag")).withColumn(
-        "weight", F.lit(0).cast("bigint"))
-    both = tags.unionByName(id_tags).withColumnRenamed("user_key", "id")
+    tagged = with_event_tag_array(rows, app_dictionary, stopwords, business, base_weight, id_tags=True)
+    if tagged is not None:
+        both = tagged.select(F.col("user_key").alias("id"), F.inline("_tags"))
+    else:
+        tags = event_tag_rows(rows, app_dictionary, stopwords, business, ["user_key"], base_weight)
+        id_tags = rows.select("user_key", F.explode(all_user_ids()).alias("tag")).withColumn(
+            "weight", F.lit(0).cast("bigint"))
+        both = tags.unionByName(id_tags).withColumnRenamed("user_key", "id")
     return both.groupBy("id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
@@ -68,8 +74,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Each edge (hi, lo) becomes (hi, m(lo)), m(x) the smallest of x and its neighbours."""
     mins = _node_min(edges)
     joined = edges.join(mins, edges["lo"] == mins["node"], "left")
-    out = joined.select("hi", F.coalesce("m", "lo").alias("lo"))
-    return out.distinct()
+    return joined.select("hi", F.coalesce("m", "lo").alias("lo"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -81,18 +86,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(owner).where(F.col("hi") != F.col("lo")).distinct()
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _cut(df: DataFrame, folder: str, step: int) -> DataFrame:
+    """Write a round's edges under the checkpoint folder and continue from the written table."""
+    path = f"{folder}/round-{step}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every component is a star around its smallest node."""
-    hubs = edges.select(F.col("lo").alias("node")).distinct()
-    leaves = edges.groupBy(F.col("hi").alias("node")).agg(F.count(F.lit(1)).alias("n"))
-    if not leaves.where(F.col("n") > 1).isEmpty():
-        return False
-    return hubs.join(leaves, "node", "left_semi").isEmpty()
+    """True when every component is a star around its smallest node: no node has two
+    smaller neighbours and no node with a smaller neighbour is itself someone's
+    smaller neighbour. One aggregate answers both."""
+    roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    per_node = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return per_node.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -101,14 +109,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     Nodes with only a self-loop map to themselves.
     """
-    nodes = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id"))).distinct()
-    current = _checkpointed(_normalise(edges, src, dst))
-    for _ in range(max_rounds):
-        current = _checkpointed(_small_star(_large_star(current)))
-        if _is_star_forest(current):
-            break
-    else:
-        raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
+    spark = edges.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/components-{uuid.uuid4().hex}"
+    given = _cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), folder, 0)
+    nodes = given.select(F.col("src").alias("id")).unionByName(given.select(F.col("dst").alias("id"))).distinct()
+    current = _cut(_normalise(given), folder, 1)
+    step = 0
+    while not _is_star_forest(current):
+        step += 1
+        if step > max_rounds:
+            raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
+        current = _cut(_small_star(_large_star(current)), folder, step + 1)
     labels = current.select(F.col("hi").alias("id"), F.col("lo").alias("person_key"))
     return nodes.join(labels, "id", "left").select(
         "id", F.coalesce("person_key", "id").alias("person_key")

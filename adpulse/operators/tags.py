@@ -17,9 +17,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.ids import primary_user_id
+from adpulse.functions.geohash import add_geohash
+from adpulse.functions.ids import all_user_ids, primary_user_id
 from adpulse.functions.text import empty_if_null, utf16_length
-from adpulse.operators.geo import lookup_business
+from adpulse.operators.geo import coordinate_value, in_box, lookup_business
 from adpulse.schema import CHINA_MOBILE, CHINA_TELECOM, CHINA_UNICOM
 
 Tagger = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -199,14 +200,77 @@ def identified(log: DataFrame) -> DataFrame:
     return log.withColumn("user_key", primary_user_id()).where(F.col("user_key").isNotNull())
 
 
-def event_tags(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
-               business: DataFrame, base_weight: int = 2) -> DataFrame:
-    """(sessionid, user_key, tag, weight): each identified event's distinct tags.
+# Largest stop-word list shipped to every task as one array; longer lists are
+# matched with a join instead.
+MAX_INLINE_STOPWORDS = 1_000_000
+_TAG_STRUCT = "array<struct<tag:string,weight:bigint>>"
 
-    Rows get an id so that repeated log rows stay separate events; the tag
-    rows of one event are then summed per tag.
+
+def _stopword_array(stopwords: DataFrame) -> DataFrame | None:
+    """The stop words as a one-row, one-array table, or None when the list is too long."""
+    stops = stopwords.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull()).distinct()
+    if stops.count() > MAX_INLINE_STOPWORDS:
+        return None
+    return stops.agg(F.collect_list("_stop").alias("_stops"))
+
+
+def _with_locations(rows: DataFrame, business: DataFrame) -> DataFrame:
+    """Add ``_gh`` (geohash inside the tagging box, else NULL) and ``_bn`` (district or '')."""
+    lat, lon = coordinate_value("lat"), coordinate_value("long")
+    cells = add_geohash(rows.withColumns({"_la": lat, "_lo": lon}), F.col("_la"), F.col("_lo"), "_cell")
+    cells = cells.withColumn("_gh", F.when(in_box(F.col("_la"), F.col("_lo"), True), F.col("_cell")))
+    # Rows outside the box carry a key no cell has, spread by a hash of the row's
+    # session, time and coordinates so they
+    # never pile up in one shuffle partition.
+    key = F.coalesce(F.col("_gh"), F.concat(F.lit("~"), F.xxhash64("sessionid", "requestdate", "lat", "long").cast("string")))
+    d = business.select(F.col("geohash").alias("_d_key"), F.col("business").alias("_bn"))
+    joined = cells.withColumn("_key", key).join(d, F.col("_key") == F.col("_d_key"), "left")
+    return joined.withColumn("_bn", F.coalesce("_bn", F.lit(""))).drop("_la", "_lo", "_cell", "_key", "_d_key")
+
+
+def with_event_tag_array(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
+                         business: DataFrame, base_weight: int = 2, id_tags: bool = False) -> DataFrame | None:
+    """Add ``_tags``: each row's distinct tags with their weights, as one array.
+
+    Everything happens inside the row: base tags weigh ``base_weight``,
+    repeated keywords are counted, location tags weigh 1, and with
+    ``id_tags`` every device ID of the row is added with weight 0. The stop
+    words travel to each task as one array, so no step regroups rows.
+    Returns None when the stop-word list is too long to ship that way.
     """
-    rows = identified(log).withColumn("_row", F.monotonically_increasing_id())
+    stops = _stopword_array(stopwords)
+    if stops is None:
+        return None
+    named = with_tag_app_name(log, app_dictionary)
+    located = _with_locations(named, business).crossJoin(stops)
+    words = F.split(empty_if_null("keywords"), "[|]", -1)
+    kept = F.filter(words, lambda w: (utf16_length(w) >= KEYWORD_MIN_LENGTH)
+                    & (utf16_length(w) <= KEYWORD_MAX_LENGTH) & ~F.array_contains(F.col("_stops"), w))
+    tagged = located.withColumn("_kw", kept)
+    keyword_counts = F.transform(
+        F.array_distinct("_kw"),
+        lambda w: F.struct(F.concat(F.lit("k"), w).alias("tag"),
+                           F.size(F.filter("_kw", lambda x: x == w)).cast("bigint").alias("weight")))
+    base = F.transform(base_tags(), lambda t: F.struct(t.alias("tag"), F.lit(base_weight).cast("bigint").alias("weight")))
+    places = F.array_compact(F.array(F.concat(F.lit("GC"), F.col("_gh")),
+                                     F.when(F.col("_gh").isNotNull(), _prefixed("BN", F.col("_bn")))))
+    place_tags = F.transform(places, lambda t: F.struct(t.alias("tag"), F.lit(1).cast("bigint").alias("weight")))
+    parts = [base, keyword_counts, place_tags]
+    if id_tags:
+        parts.append(F.transform(all_user_ids(), lambda t: F.struct(t.alias("tag"), F.lit(0).cast("bigint").alias("weight"))))
+    out = tagged.withColumn("_tags", F.concat(*parts).cast(_TAG_STRUCT))
+    return out.drop("_kw", "_stops", "_gh", "_bn", "_app_tag_name")
+
+
+def event_tags(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
+               business: DataFrame, base_weight: int = 2) -> DataFrame:
+    """(sessionid, user_key, tag, weight): each identified event's distinct tags."""
+    rows = identified(log)
+    tagged = with_event_tag_array(rows, app_dictionary, stopwords, business, base_weight)
+    if tagged is not None:
+        return tagged.select("sessionid", "user_key", F.inline("_tags"))
+    # Stop-word list too long to ship: tag through joins, one id per row.
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
     tags = event_tag_rows(rows, app_dictionary, stopwords, business,
                           ["_row", "sessionid", "user_key"], base_weight)
     return (tags.groupBy("_row", "sessionid", "user_key", "tag")
