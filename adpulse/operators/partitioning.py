@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input arrived in fewer splits than cores.
+
+    A log stored as a few large row groups yields few scan tasks; before
+    heavy per-row work those rows are dealt round-robin to every core. Inputs
+    that already have enough splits (any large log) pass through untouched,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

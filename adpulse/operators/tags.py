@@ -21,6 +21,7 @@ from adpulse.functions.geohash import add_geohash
 from adpulse.functions.ids import all_user_ids, primary_user_id
 from adpulse.functions.text import empty_if_null, utf16_length
 from adpulse.operators.geo import coordinate_value, in_box, lookup_business
+from adpulse.operators.partitioning import spread_thin_input
 from adpulse.schema import CHINA_MOBILE, CHINA_TELECOM, CHINA_UNICOM
 
 Tagger = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -241,7 +242,7 @@ def with_event_tag_array(log: DataFrame, app_dictionary: DataFrame, stopwords: D
     stops = _stopword_array(stopwords)
     if stops is None:
         return None
-    named = with_tag_app_name(log, app_dictionary)
+    named = with_tag_app_name(spread_thin_input(log), app_dictionary)
     located = _with_locations(named, business).crossJoin(stops)
     words = F.split(empty_if_null("keywords"), "[|]", -1)
     kept = F.filter(words, lambda w: (utf16_length(w) >= KEYWORD_MIN_LENGTH)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.ids import all_user_ids
 from adpulse.operators import identity as ops
 from adpulse.operators.kpi import kpi_report
-from adpulse.operators.profiles import tag_audience_sizes
+from adpulse.operators.profiles import tag_audience_sizes as audience_sizes
 from adpulse.plans.common import ad_log, materialise, tag_side_inputs
 from adpulse.plans.ingest import ingest_ad_log
 from adpulse.session import output_root
@@ -78,7 +78,7 @@ def kpi_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons and total weight per tag (weight-0 ID rows left out)."""
     profiles = build_unified_profiles(spark, data_dir).where(F.col("weight") > 0)
-    return tag_audience_sizes(profiles, key="person_key", out="persons")
+    return audience_sizes(profiles, key="person_key", out="persons")
 
 
 def incremental_identity_update(spark: SparkSession, data_dir: str) -> DataFrame:
