@@ -70,3 +70,24 @@ def test_replayed_batch_is_not_counted_twice(spark, data_root, scratch_dir):
     jobs.run_region_kpi_stream(jobs.read_log_stream(spark, folder + "/*"), ckpt, out)
     got = jobs.current(spark, out).select("provincename", "cityname", *KPI_COLUMNS)
     assert rows_of(got) == rows_of(kpi_by_region(read_ad_log(spark, data_dir)))
+
+
+def test_hourly_stream_in_arrival_order_counts_late_rows(spark, data_root, scratch_dir):
+    """The log's row order is its arrival order; streaming it in consecutive chunks
+    must still count rows that arrive up to two days late in their own hour."""
+    from adpulse.plans.quality_sql import HOURLY_KPI_STREAM_SQL
+    from tests.helpers import duckdb_rows
+
+    data_dir = f"{data_root}/sf0.01"
+    log = read_ad_log(spark, data_dir).coalesce(1).withColumn("_pos", F.monotonically_increasing_id())
+    total = log.count()
+    folder = f"{scratch_dir}/ordered"
+    chunks = 6
+    for c in range(chunks):
+        lo, hi = c * total // chunks, (c + 1) * total // chunks
+        log.where((F.col("_pos") >= lo) & (F.col("_pos") < hi)).drop("_pos").coalesce(1).write.parquet(
+            f"{folder}/chunk{c}")
+    ckpt, out = f"{scratch_dir}/ck_hourly", f"{scratch_dir}/out_hourly"
+    jobs.run_hourly_kpi_stream(jobs.read_log_stream(spark, folder + "/*", max_files_per_trigger=1), ckpt, out)
+    got = jobs.current(spark, out).select("window_start", *KPI_COLUMNS)
+    assert rows_of(got) == duckdb_rows(data_dir, HOURLY_KPI_STREAM_SQL)
