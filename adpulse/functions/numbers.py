@@ -45,3 +45,13 @@ def java_int(c: Column | str) -> Column:
 def java_double(c: Column | str) -> Column:
     """Double field with failures read as 0.0."""
     return F.coalesce(java_double_or_null(c), F.lit(0.0))
+
+
+def coerce_numeric_columns(df, types: dict[str, str]):
+    """Clean text columns into numbers by the Java rules: ``types`` maps a column
+    to 'int' or 'double'; values that do not read become 0."""
+    casts = {name: java_int(name) if kind == "int" else java_double(name) for name, kind in types.items()}
+    bad = {k for k in types.values()} - {"int", "double"}
+    if bad:
+        raise ValueError(f"unknown numeric types {sorted(bad)}")
+    return df.withColumns(casts)

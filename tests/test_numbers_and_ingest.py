@@ -82,3 +82,11 @@ def test_ingest_keeps_partition_count(spark):
     raw = _raw(spark, lines).repartition(5)
     assert ingest_ad_log(raw).rdd.getNumPartitions() == 5
     assert ingest_ad_log(raw).where(F.col("sessionid") != "").count() == 50
+
+
+def test_coerce_numeric_columns(spark):
+    from adpulse.functions.numbers import coerce_numeric_columns
+
+    df = spark.createDataFrame([("7", "1e3", "x"), (" 7", "1.5d", "+3")], "a string, b string, c string")
+    rows = coerce_numeric_columns(df, {"a": "int", "b": "double", "c": "int"}).collect()
+    assert [tuple(r) for r in rows] == [(7, 1000.0, 0), (0, 1.5, 3)]
