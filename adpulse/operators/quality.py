@@ -40,13 +40,13 @@ def quality_report(log: DataFrame) -> DataFrame:
         F.count_if(~in_dictionary_box(log)).alias("outside_box"),
         F.count_if(any_null).alias("null_value"),
     )
-    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("extra_copy"))
-    wide = checks.crossJoin(copies)
-    names = ["no_device_id", "empty_appid", "bad_requestdate", "outside_box", "null_value", "extra_copy"]
+    names = ["no_device_id", "empty_appid", "bad_requestdate", "outside_box", "null_value"]
     stacked = F.explode(F.array(*[
         F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("rows")) for n in names]))
-    return wide.select(stacked.alias("r")).select("r.check", "r.rows")
+    simple = checks.select(stacked.alias("r")).select("r.check", "r.rows")
+    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.lit("extra_copy").alias("check"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("rows"))
+    return simple.unionByName(copies)
 
 
 def id_namespace_counts(log: DataFrame) -> DataFrame:

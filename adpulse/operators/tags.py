@@ -243,7 +243,8 @@ def with_event_tag_array(log: DataFrame, app_dictionary: DataFrame, stopwords: D
     if stops is None:
         return None
     named = with_tag_app_name(spread_thin_input(log), app_dictionary)
-    located = _with_locations(named, business).crossJoin(stops)
+    # The stop-word side is one row holding one array of checked length.
+    located = _with_locations(named, business).crossJoin(F.broadcast(stops))
     words = F.split(empty_if_null("keywords"), "[|]", -1)
     kept = F.filter(words, lambda w: (utf16_length(w) >= KEYWORD_MIN_LENGTH)
                     & (utf16_length(w) <= KEYWORD_MAX_LENGTH) & ~F.array_contains(F.col("_stops"), w))
