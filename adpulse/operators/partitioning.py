@@ -13,7 +13,12 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     that already have enough splits (any large log) pass through untouched,
     so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.isStreaming:
+        return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (remote clients) keep the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
