@@ -37,19 +37,19 @@ def in_box(lat: Column, lon: Column, include_east: bool = False) -> Column:
     return F.coalesce((lat > 15.0) & (lat <= 55.0) & (lon > 65.0) & east, F.lit(False))
 
 
-def in_dictionary_box(df: DataFrame) -> Column:
+def in_dictionary_box() -> Column:
     """Rows whose coordinates fall inside the box used to build the dictionary."""
     return in_box(coordinate_value("lat"), coordinate_value("long"), include_east=False)
 
 
-def in_tagging_box(df: DataFrame) -> Column:
+def in_tagging_box() -> Column:
     """Rows inside the box used for tagging, which also admits longitude 135."""
     return in_box(coordinate_value("lat"), coordinate_value("long"), include_east=True)
 
 
 def distinct_coordinates(log: DataFrame) -> DataFrame:
     """Distinct in-box (lat, long) pairs, compared as stored text."""
-    return log.where(in_dictionary_box(log)).select("lat", "long").distinct()
+    return log.where(in_dictionary_box()).select("lat", "long").distinct()
 
 
 def with_geohash(df: DataFrame, precision: int = 12, lat: str = "lat", lon: str = "long",
@@ -110,14 +110,14 @@ def coordinates_to_geocode(log: DataFrame, responses: DataFrame) -> DataFrame:
 
 def lookup_business(log: DataFrame, dictionary: DataFrame, precision: int = 12) -> DataFrame:
     """In-box events (tagging box) with their geohash and district ('' if unknown)."""
-    inside = with_geohash(log.where(in_tagging_box(log)), precision)
+    inside = with_geohash(log.where(in_tagging_box()), precision)
     joined = inside.join(dictionary, "geohash", "left")
     return joined.withColumn("business", F.coalesce("business", F.lit("")))
 
 
 def geohash_cell_activity(log: DataFrame, precision: int = 6) -> DataFrame:
     """Events and distinct devices per geohash cell of the dictionary box."""
-    inside = with_geohash(log.where(in_dictionary_box(log)), precision, out="cell")
+    inside = with_geohash(log.where(in_dictionary_box()), precision, out="cell")
     return inside.groupBy("cell").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct(primary_user_id()).alias("devices"),

@@ -37,7 +37,7 @@ def quality_report(log: DataFrame) -> DataFrame:
         F.count_if(~has_device_id()).alias("no_device_id"),
         F.count_if(empty_if_null("appid") == "").alias("empty_appid"),
         F.count_if(request_time().isNull()).alias("bad_requestdate"),
-        F.count_if(~in_dictionary_box(log)).alias("outside_box"),
+        F.count_if(~in_dictionary_box()).alias("outside_box"),
         F.count_if(any_null).alias("null_value"),
     )
     names = ["no_device_id", "empty_appid", "bad_requestdate", "outside_box", "null_value"]

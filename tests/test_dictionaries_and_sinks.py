@@ -76,3 +76,16 @@ def test_file_sinks(spark, scratch_dir):
     write_profile_text(profiles, text, "user_key")
     write_profile_text(profiles, text, "user_key")
     assert [r.value for r in spark.read.text(text).collect()] == ["(u,List((a,1), (b,2)))"]
+
+
+def test_jobs_write_their_outputs(spark, data_root):
+    from adpulse.plans import profiles, reports
+    from adpulse.session import jdbc_url, output_root
+
+    data_dir = f"{data_root}/sf0.001"
+    report = reports.app_kpi_report(spark, data_dir)
+    stored = read_jdbc(spark, jdbc_url(spark), "APP_KPI_REPORT")
+    assert stored.count() == report.count()
+    profiles.user_tag_profiles(spark, data_dir)
+    lines = spark.read.text(f"{output_root(spark)}/user_profiles_text").collect()
+    assert lines and all(r.value.startswith("(") and ",List((" in r.value for r in lines)

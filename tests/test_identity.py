@@ -92,3 +92,15 @@ def test_hub_ids(spark):
     rows = [{"mac": "02:00:00:00:00:00", "imei": f"d{i}"} for i in range(120)] + [{"imei": "lonely"}]
     got = [tuple(r) for r in hub_ids(log_frame(spark, rows), 100).collect()]
     assert got == [("MC#02:00:00:00:00:00", 120, 120)]
+
+
+def test_partitioning_changes_no_result(spark, data_root):
+    from adpulse.operators.kpi import kpi_by_region
+    from adpulse.sources.tables import read_ad_log
+    from tests.helpers import rows_of
+
+    log = read_ad_log(spark, f"{data_root}/odd")
+    spread = log.repartition(7)
+    assert rows_of(kpi_by_region(spread)) == rows_of(kpi_by_region(log))
+    assert rows_of(connected_components(identity_edges(spread))) == rows_of(
+        connected_components(identity_edges(log)))
