@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.kpi import kpi_flag_columns, kpi_sum_columns
 from adpulse.functions.text import empty_if_null
+from adpulse.operators.dictionaries import resolve_app_name, resolve_app_name_stored
 from adpulse.schema import KPI_COLUMNS, OTHER, PHONE, TABLET, UNKNOWN
 
 
@@ -115,3 +116,25 @@ def kpi_report_suite(log: DataFrame) -> DataFrame:
 def region_counts(log: DataFrame) -> DataFrame:
     """Number of log rows per province and city."""
     return log.groupBy("provincename", "cityname").agg(F.count(F.lit(1)).alias("ct"))
+
+
+def app_kpi_report(log: DataFrame, names: DataFrame, extra_keys: list[str] | None = None,
+                   stored: bool = False, measures: list[str] | None = None) -> DataFrame:
+    """Funnel measures per resolved app name (and ``extra_keys``).
+
+    The log is first summed per (appid, logged name, extra keys), so the name
+    lookup joins one row per app instead of every event: an app holding a
+    tenth of the log costs one row per map task before the shuffle, and the
+    join never sees a hot key. ``names`` is the report dictionary, or with
+    ``stored`` the published name store.
+    """
+    measures = measures or KPI_COLUMNS
+    extra_keys = list(extra_keys or [])
+    flags = kpi_flag_columns("exclusive")
+    per_app = log.select(
+        "appid", empty_if_null("appname").alias("appname"), *extra_keys,
+        *[flags[m].alias(m) for m in measures],
+    ).groupBy("appid", "appname", *extra_keys).agg(*kpi_sum_columns(measures))
+    resolve = resolve_app_name_stored if stored else resolve_app_name
+    named = resolve(per_app, names, "_resolved")
+    return named.groupBy(F.col("_resolved").alias("appname"), *extra_keys).agg(*kpi_sum_columns(measures))

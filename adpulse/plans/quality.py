@@ -13,6 +13,9 @@ from adpulse.plans.common import ad_log, report_dictionary
 # Relative standard deviation of the distinct-count sketches; 5% bounds hold
 # at five standard deviations.
 REACH_RSD = 0.01
+# HyperLogLog sketch size (2^14 registers, about 0.8% standard error) for
+# sketches that are merged across groups.
+REACH_LG_K = 14
 
 
 def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +42,16 @@ def approx_devices_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_app_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct devices per resolved app name (HyperLogLog++)."""
+    """Estimated distinct devices per resolved app name.
+
+    One HyperLogLog sketch is built per (appid, logged name) before the name
+    lookup, so the join sees one row per app; sketches of apps that resolve to
+    the same name are then merged.
+    """
     keyed = ad_log(spark, data_dir).withColumn("_device", primary_user_id()).where(
         F.col("_device").isNotNull())
-    named = resolve_app_name(keyed, report_dictionary(spark, data_dir), "_app")
-    return named.groupBy(F.col("_app").alias("appname")).agg(
-        F.approx_count_distinct("_device", REACH_RSD).cast("double").alias("devices"))
+    per_app = keyed.groupBy("appid", F.coalesce("appname", F.lit("")).alias("appname")).agg(
+        F.hll_sketch_agg("_device", REACH_LG_K).alias("_sketch"))
+    named = resolve_app_name(per_app, report_dictionary(spark, data_dir), "_app")
+    merged = named.groupBy(F.col("_app").alias("appname")).agg(F.hll_union_agg("_sketch").alias("_sketch"))
+    return merged.select("appname", F.hll_sketch_estimate("_sketch").cast("double").alias("devices"))

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import primary_user_id
+from adpulse.operators.dictionaries import resolve_app_name
 from adpulse.operators.tags import keyword_tag_counts
 from adpulse.plans import geo, identity, profiles, quality, reports
-from adpulse.plans.common import ad_log, stopwords
+from adpulse.plans.common import ad_log, report_dictionary, stopwords
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -21,8 +22,11 @@ def test_reach_estimates_within_five_percent(spark, data_root, folder):
                 for r in quality.approx_devices_by_region(spark, data_dir).collect()}
     assert estimate.keys() == exact.keys()
     assert all(abs(estimate[k] - n) <= 0.05 * n for k, n in exact.items())
-    reach = quality.approx_app_reach(spark, data_dir).collect()
-    assert all(r.devices >= 1 for r in reach)
+    named = resolve_app_name(keyed, report_dictionary(spark, data_dir), "app")
+    exact_apps = {r.app: r.n for r in named.groupBy("app").agg(F.count_distinct("d").alias("n")).collect()}
+    reach = {r.appname: r.devices for r in quality.approx_app_reach(spark, data_dir).collect()}
+    assert reach.keys() == exact_apps.keys()
+    assert all(abs(reach[k] - n) <= 0.05 * n for k, n in exact_apps.items())
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
