@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 
 from adpulse.functions.geohash import add_geohash
 from adpulse.functions.ids import primary_user_id
+from adpulse.functions.kpi import kpi_flag_columns, kpi_sum_columns
 from adpulse.functions.numbers import java_double_or_null
+from adpulse.schema import KPI_COLUMNS
 
 # Reply layout of the reverse geocoder; only the fields the dictionary needs.
 GEOCODER_REPLY_SCHEMA = T.StructType([
@@ -124,10 +126,34 @@ def geohash_cell_activity(log: DataFrame, precision: int = 6) -> DataFrame:
     )
 
 
-def district_device_reach(events_with_business: DataFrame) -> DataFrame:
+def _per_coordinate(log: DataFrame, dictionary: DataFrame, sums: list[Column],
+                    extra_keys: list[Column] | None = None) -> DataFrame:
+    """Tagging-box rows summed per stored coordinate (and ``extra_keys``), with the
+    district of each coordinate's cell; only coordinates with a district remain.
+
+    Summing before the lookup means the dictionary join sees one row per
+    coordinate, however many events share it.
+    """
+    inside = log.where(in_tagging_box())
+    keys = [F.col("lat"), F.col("long"), *(extra_keys or [])]
+    per_coord = inside.groupBy(*keys).agg(*sums)
+    located = with_geohash(per_coord).join(dictionary, "geohash", "inner")
+    return located.where(F.col("business") != "")
+
+
+def kpi_by_business(log: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Funnel measures per non-empty business district of the event's cell."""
+    flags = kpi_flag_columns("exclusive")
+    with_flags = log.withColumns({m: flags[m] for m in KPI_COLUMNS})
+    located = _per_coordinate(with_flags, dictionary, kpi_sum_columns())
+    return located.groupBy("business").agg(*kpi_sum_columns())
+
+
+def district_device_reach(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Events and distinct devices per non-empty business district."""
-    rows = events_with_business.where(F.col("business") != "")
-    return rows.groupBy("business").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(primary_user_id()).alias("devices"),
+    located = _per_coordinate(log, dictionary, [F.count(F.lit(1)).alias("n")],
+                              [primary_user_id().alias("user_key")])
+    return located.groupBy("business").agg(
+        F.sum("n").cast("bigint").alias("events"),
+        F.count_distinct("user_key").alias("devices"),
     )

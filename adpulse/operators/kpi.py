@@ -138,3 +138,19 @@ def app_kpi_report(log: DataFrame, names: DataFrame, extra_keys: list[str] | Non
     resolve = resolve_app_name_stored if stored else resolve_app_name
     named = resolve(per_app, names, "_resolved")
     return named.groupBy(F.col("_resolved").alias("appname"), *extra_keys).agg(*kpi_sum_columns(measures))
+
+
+def kpi_report_via(log: DataFrame, local_keys: list[str | Column], lookup: DataFrame,
+                   join_keys: list[str], report_keys: list[str]) -> DataFrame:
+    """Funnel measures per ``report_keys`` of ``lookup``, reached through ``join_keys``.
+
+    The log is summed per ``local_keys`` (which produce ``join_keys``) before
+    the join, so the lookup joins one row per key value instead of every
+    event, and hot key values never skew the join.
+    """
+    flags = kpi_flag_columns("exclusive")
+    key_cols = [F.col(k) if isinstance(k, str) else k for k in local_keys]
+    slim = log.select(*key_cols, *[flags[m].alias(m) for m in KPI_COLUMNS])
+    partial = slim.groupBy(*slim.columns[: len(key_cols)]).agg(*kpi_sum_columns())
+    joined = partial.join(lookup, join_keys, "inner")
+    return joined.groupBy(*report_keys).agg(*kpi_sum_columns())

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.ids import all_user_ids
+from adpulse.functions.ids import all_user_ids, primary_user_id
 from adpulse.operators import identity as ops
-from adpulse.operators.kpi import kpi_report
+from adpulse.operators.kpi import kpi_report_via
 from adpulse.operators.profiles import tag_audience_sizes as audience_sizes
 from adpulse.plans.common import ad_log, materialise, tag_side_inputs
 from adpulse.plans.ingest import ingest_ad_log
@@ -70,9 +70,9 @@ def kpi_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine funnel measures per person across all of the person's IDs."""
     log = ad_log(spark, data_dir)
     components = ops.connected_components(ops.identity_edges(log))
-    keyed = log.withColumn("user_key", F.get(all_user_ids(), 0)).where(F.col("user_key").isNotNull())
+    keyed = log.withColumn("user_key", primary_user_id()).where(F.col("user_key").isNotNull())
     labels = components.select(F.col("id").alias("user_key"), "person_key")
-    return kpi_report(keyed.join(labels, "user_key", "inner"), ["person_key"])
+    return kpi_report_via(keyed, ["user_key"], labels, ["user_key"], ["person_key"])
 
 
 def person_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
