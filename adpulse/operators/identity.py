@@ -113,13 +113,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     folder = f"{checkpoint_dir(spark).rstrip('/')}/components-{uuid.uuid4().hex}"
     given = _cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), folder, 0)
     nodes = given.select(F.col("src").alias("id")).unionByName(given.select(F.col("dst").alias("id"))).distinct()
-    current = _cut(_normalise(given), folder, 1)
-    step = 0
-    while not _is_star_forest(current):
-        step += 1
-        if step > max_rounds:
-            raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
-        current = _cut(_small_star(_large_star(current)), folder, step + 1)
+    current = _normalise(given)
+    for step in range(1, max_rounds + 1):
+        current = _cut(_small_star(_large_star(current)), folder, step)
+        if _is_star_forest(current):
+            break
+    else:
+        raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
     labels = current.select(F.col("hi").alias("id"), F.col("lo").alias("person_key"))
     return nodes.join(labels, "id", "left").select(
         "id", F.coalesce("person_key", "id").alias("person_key")
