@@ -10,15 +10,20 @@ from adpulse.functions.text import empty_if_null, present
 from adpulse.operators.geo import in_dictionary_box
 from adpulse.schema import DEVICE_ID_PREFIXES
 
-REQUEST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def request_time(c: str = "requestdate"):
-    """The request time when the text is exactly 'yyyy-MM-dd HH:mm:ss' and valid, else NULL."""
+    """The request time when the text is exactly 'yyyy-MM-dd HH:mm:ss' and a real
+    calendar time, else NULL. Read as wall time, independent of the session zone."""
     text = F.col(c)
-    return F.when(text.rlike(REQUEST_TIME_PATTERN),
-                  F.try_to_timestamp(text, F.lit(REQUEST_TIME_FORMAT)).cast("timestamp_ntz"))
+
+    def part(start: int, length: int):
+        return F.substring(text, start, length).cast("int")
+
+    value = F.call_function("try_make_timestamp_ntz", part(1, 4), part(6, 2), part(9, 2),
+                            part(12, 2), part(15, 2), part(18, 2))
+    return F.when(text.rlike(REQUEST_TIME_PATTERN), value)
 
 
 def duplicate_rows(log: DataFrame) -> DataFrame:

@@ -67,11 +67,16 @@ def run_hourly_kpi_stream(log_stream: DataFrame, checkpoint: str, target: str,
     window's end, so state stays bounded by the lateness horizon.
     """
     spark = log_stream.sparkSession
-    timed = log_stream.withColumn("_ts", request_time().cast("timestamp")).where(F.col("_ts").isNotNull())
+    wall = request_time()
+    # The same wall time read as a UTC instant, whatever the session time zone,
+    # so hour windows and the watermark follow the logged clock.
+    instant = F.try_to_timestamp(F.concat(F.col("requestdate"), F.lit("+00:00")),
+                                 F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    timed = log_stream.withColumns({"_wall": wall, "_ts": instant}).where(F.col("_wall").isNotNull())
     timed = timed.withWatermark("_ts", lateness)
-    report = kpi_report(timed, [F.window("_ts", "1 hour").alias("_w")])
-    out = report.select(F.col("_w.start").cast("timestamp_ntz").alias("window_start"),
-                        *[c for c in report.columns if c != "_w"])
+    report = kpi_report(timed, [F.window("_ts", "1 hour").alias("_w"),
+                                F.date_trunc("hour", F.col("_wall")).cast("timestamp_ntz").alias("window_start")])
+    out = report.select("window_start", *[c for c in report.columns if c not in ("_w", "window_start")])
     writer = out.writeStream.outputMode("update").foreachBatch(
         versioned_sink(spark, target, _schema(out), upsert_by_key(["window_start"])))
     return _run(writer, checkpoint, available_now)
