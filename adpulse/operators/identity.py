@@ -26,6 +26,8 @@ from adpulse.operators.tags import event_tag_rows, identified, with_event_tag_ar
 from adpulse.session import checkpoint_dir
 
 MAX_ROUNDS = 64
+# Rounds with at least this many edges set finished components aside.
+PRUNE_MIN_EDGES = 1_000_000
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -93,6 +95,31 @@ def _cut(df: DataFrame, folder: str, step: int) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_FLAGGED_EDGES = "hi string, lo string, finished boolean"
+
+
+def _flag_finished(edges: DataFrame) -> DataFrame:
+    """Mark the edges of components that are already finished stars.
+
+    A component is finished when its smallest node has no smaller neighbour
+    and every other node's only edge leads to it. Per node, one aggregate
+    counts smaller neighbours (``up``) and whether it is anyone's smaller
+    neighbour (``down``); a star is finished when its centre has ``up = 0``
+    and all its leaves have ``up = 1, down = 0``.
+    """
+    roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    stats = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    clean = stats.select(F.col("node").alias("hi"),
+                         ((F.col("up") == 1) & (F.col("down") == 0)).cast("int").alias("_clean"))
+    per_centre = edges.join(clean, "hi", "inner").groupBy("lo").agg(F.min("_clean").alias("_all_clean"))
+    centres = per_centre.join(stats.select(F.col("node").alias("lo"), F.col("up").alias("_up")), "lo", "inner")
+    done = centres.where((F.col("_all_clean") == 1) & (F.col("_up") == 0)).select(
+        "lo", F.lit(True).alias("finished"))
+    return edges.join(done, "lo", "left").select(
+        "hi", "lo", F.coalesce("finished", F.lit(False)).alias("finished"))
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every component is a star around its smallest node: no node has two
     smaller neighbours and no node with a smaller neighbour is itself someone's
@@ -104,23 +131,42 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS, prune_min_edges: int = PRUNE_MIN_EDGES) -> DataFrame:
     """(id, person_key) for every node of ``edges``, labelled by the smallest node.
 
-    Nodes with only a self-loop map to themselves.
+    While a round leaves at least ``prune_min_edges`` edges, components that
+    have become finished stars are set aside, so later rounds only process
+    the edges still changing (typically a few large components); below that
+    size one global star test per round is cheaper. Nodes with only a
+    self-loop map to themselves.
     """
     spark = edges.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/components-{uuid.uuid4().hex}"
     given = _cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), folder, 0)
     nodes = given.select(F.col("src").alias("id")).unionByName(given.select(F.col("dst").alias("id"))).distinct()
     current = _normalise(given)
+    finished = []
     for step in range(1, max_rounds + 1):
-        current = _cut(_small_star(_large_star(current)), folder, step)
-        if _is_star_forest(current):
+        moved = _cut(_small_star(_large_star(current)), folder, step)
+        if moved.count() < prune_min_edges:
+            if _is_star_forest(moved):
+                finished.append(moved)
+                break
+            current = moved
+            continue
+        path = f"{folder}/flagged-{step}"
+        _flag_finished(moved).write.mode("overwrite").partitionBy("finished").parquet(path)
+        flagged = spark.read.schema(_FLAGGED_EDGES).parquet(path)
+        finished.append(flagged.where(F.col("finished")).select("hi", "lo"))
+        current = flagged.where(~F.col("finished")).select("hi", "lo")
+        if current.isEmpty():
             break
     else:
         raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
-    labels = current.select(F.col("hi").alias("id"), F.col("lo").alias("person_key"))
+    done = finished[0]
+    for part in finished[1:]:
+        done = done.unionByName(part)
+    labels = done.select(F.col("hi").alias("id"), F.col("lo").alias("person_key"))
     return nodes.join(labels, "id", "left").select(
         "id", F.coalesce("person_key", "id").alias("person_key")
     )

@@ -29,9 +29,10 @@ def union_find(edges):
     return {x: find(x) for x in list(parent)}
 
 
-def components_of(spark, edges):
+def components_of(spark, edges, prune_min_edges=None):
     df = spark.createDataFrame(edges, EDGE_SCHEMA)
-    return {r.id: r.person_key for r in connected_components(df).collect()}
+    kwargs = {} if prune_min_edges is None else {"prune_min_edges": prune_min_edges}
+    return {r.id: r.person_key for r in connected_components(df, **kwargs).collect()}
 
 
 def test_random_graphs_match_union_find(spark):
@@ -39,6 +40,7 @@ def test_random_graphs_match_union_find(spark):
     for n, m in [(60, 40), (200, 180), (300, 600)]:
         edges = [(f"n{rng.randrange(n):04d}", f"n{rng.randrange(n):04d}") for _ in range(m)]
         assert components_of(spark, edges) == union_find(edges)
+        assert components_of(spark, edges, prune_min_edges=0) == union_find(edges)
 
 
 def test_long_chain_and_star(spark):
@@ -46,6 +48,7 @@ def test_long_chain_and_star(spark):
     star = [("hub", f"s{i:03d}") for i in range(200)]
     edges = chain + star + [("solo", "solo")]
     got = components_of(spark, edges)
+    assert got == components_of(spark, edges, prune_min_edges=0)
     assert set(got.values()) == {"c0000", "hub", "solo"}
     assert got["c0300"] == "c0000" and got["s199"] == "hub" and got["solo"] == "solo"
 
