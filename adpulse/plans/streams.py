@@ -41,7 +41,7 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, target = _locations(spark, "user_profiles")
     jobs.run_profile_stream(_log_stream(spark, data_dir), *tag_side_inputs(spark, data_dir),
                             checkpoint, target)
-    return jobs.current(spark, target).select("user_key", "tag", "weight")
+    return jobs.current_profiles(spark, target).select("user_key", "tag", "weight")
 
 
 def stream_id_components(spark: SparkSession, data_dir: str) -> DataFrame:

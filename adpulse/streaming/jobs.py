@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.identity import identity_edges, update_components
 from adpulse.operators.kpi import kpi_report
-from adpulse.operators.profiles import merge_profiles, user_tag_profiles
+from adpulse.operators.tags import event_tag_rows, identified, with_event_tag_array
 from adpulse.operators.quality import request_time
 from adpulse.schema import AD_LOG_SCHEMA
-from adpulse.streaming.versioned import latest_version, upsert_by_key, versioned_sink
+from adpulse.streaming.versioned import (change_set_sink, latest_totals, latest_version, upsert_by_key,
+                                         versioned_sink)
 
 # Rows may arrive up to this long after their request time.
 DEFAULT_LATENESS = "2 days"
@@ -85,18 +86,29 @@ def run_hourly_kpi_stream(log_stream: DataFrame, checkpoint: str, target: str,
 def run_profile_stream(log_stream: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
                        business: DataFrame, checkpoint: str, target: str,
                        available_now: bool = True):
-    """Keep device tag profiles current: each batch's profile is added to the stored one."""
-    spark = log_stream.sparkSession
-
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        delta = user_tag_profiles(batch, app_dictionary, stopwords, business)
-        return merge_profiles(previous, delta)
+    """Keep device tag profiles current.
 
-    writer = log_stream.writeStream.foreachBatch(versioned_sink(
-        spark, target, "user_key string, tag string, weight bigint", merge))
+    The running weight of every (user_key, tag) lives in the checkpointed
+    state store, partitioned by key, so a micro-batch touches only the keys
+    it carries. Each batch appends the totals it changed to ``target`` as its
+    own change set; ``current_profiles`` reads the newest total per key.
+    """
+    events = identified(log_stream)
+    tagged = with_event_tag_array(events, app_dictionary, stopwords, business)
+    if tagged is None:
+        rows = event_tag_rows(events, app_dictionary, stopwords, business, ["user_key"])
+    else:
+        rows = tagged.select("user_key", F.inline("_tags"))
+    totals = rows.groupBy("user_key", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+    writer = totals.writeStream.outputMode("update").foreachBatch(change_set_sink(target))
     return _run(writer, checkpoint, available_now)
 
 
+def current_profiles(spark: SparkSession, target: str) -> DataFrame:
+    """Newest total per (user_key, tag) over all change sets of a profile stream."""
+    return latest_totals(spark, target, ["user_key", "tag"], ["weight"])
+
+
 def run_component_stream(log_stream: DataFrame, checkpoint: str, target: str,
                          available_now: bool = True):
     """Keep person assignments current: each batch's edges are merged with the

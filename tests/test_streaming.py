@@ -56,7 +56,7 @@ def test_streams_equal_batch_results_across_restart(spark, data_root, scratch_di
     side = tag_side_inputs(spark, data_dir)
     pr_ckpt, pr_out = f"{scratch_dir}/ck_pr", f"{scratch_dir}/out_pr"
     _stream_twice(spark, folder, lambda s: jobs.run_profile_stream(s, *side, pr_ckpt, pr_out))
-    assert rows_of(jobs.current(spark, pr_out).select("user_key", "tag", "weight")) == rows_of(
+    assert rows_of(jobs.current_profiles(spark, pr_out).select("user_key", "tag", "weight")) == rows_of(
         user_tag_profiles(log, *side))
 
 
