@@ -26,7 +26,8 @@ from adpulse.schema import CHINA_MOBILE, CHINA_TELECOM, CHINA_UNICOM
 
 Tagger = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-KEYWORD_SEPARATOR = "|"
+# Keywords are joined by "|"; the split pattern escapes it.
+KEYWORD_SPLIT_PATTERN = "[|]"
 KEYWORD_MIN_LENGTH = 4
 KEYWORD_MAX_LENGTH = 7
 
@@ -111,7 +112,7 @@ def base_tags() -> Column:
 
 def keyword_words(log: DataFrame, row_cols: Sequence[str]) -> DataFrame:
     """Keyword occurrences of the right length, one row each, before stop words."""
-    words = log.select(*row_cols, F.explode(F.split(empty_if_null("keywords"), "[|]", -1)).alias("word"))
+    words = log.select(*row_cols, F.explode(F.split(empty_if_null("keywords"), KEYWORD_SPLIT_PATTERN, -1)).alias("word"))
     length = utf16_length("word")
     return words.where((length >= KEYWORD_MIN_LENGTH) & (length <= KEYWORD_MAX_LENGTH))
 
@@ -201,9 +202,9 @@ def identified(log: DataFrame) -> DataFrame:
     return log.withColumn("user_key", primary_user_id()).where(F.col("user_key").isNotNull())
 
 
-# Largest stop-word list shipped to every task as one array; longer lists are
-# matched with a join instead.
-MAX_INLINE_STOPWORDS = 1_000_000
+# Largest stop-word list shipped to every task as one array (each word is
+# compared against the whole array); longer lists are matched with a join.
+MAX_INLINE_STOPWORDS = 10_000
 _TAG_STRUCT = "array<struct<tag:string,weight:bigint>>"
 
 
@@ -220,9 +221,9 @@ def _with_locations(rows: DataFrame, business: DataFrame) -> DataFrame:
     lat, lon = coordinate_value("lat"), coordinate_value("long")
     cells = add_geohash(rows.withColumns({"_la": lat, "_lo": lon}), F.col("_la"), F.col("_lo"), "_cell")
     cells = cells.withColumn("_gh", F.when(in_box(F.col("_la"), F.col("_lo"), True), F.col("_cell")))
-    # Rows outside the box carry a key no cell has, spread by a hash of the row's
-    # session, time and coordinates so they
-    # never pile up in one shuffle partition.
+    # Rows outside the box carry a key no cell has, spread by a hash of the
+    # row's session, time and coordinates, so they never pile up in one
+    # shuffle partition when the dictionary is too big to broadcast.
     key = F.coalesce(F.col("_gh"), F.concat(F.lit("~"), F.xxhash64("sessionid", "requestdate", "lat", "long").cast("string")))
     d = business.select(F.col("geohash").alias("_d_key"), F.col("business").alias("_bn"))
     joined = cells.withColumn("_key", key).join(d, F.col("_key") == F.col("_d_key"), "left")
@@ -245,10 +246,12 @@ def with_event_tag_array(log: DataFrame, app_dictionary: DataFrame, stopwords: D
     named = with_tag_app_name(spread_thin_input(log), app_dictionary)
     # The stop-word side is one row holding one array of checked length.
     located = _with_locations(named, business).crossJoin(F.broadcast(stops))
-    words = F.split(empty_if_null("keywords"), "[|]", -1)
+    words = F.split(empty_if_null("keywords"), KEYWORD_SPLIT_PATTERN, -1)
     kept = F.filter(words, lambda w: (utf16_length(w) >= KEYWORD_MIN_LENGTH)
                     & (utf16_length(w) <= KEYWORD_MAX_LENGTH) & ~F.array_contains(F.col("_stops"), w))
     tagged = located.withColumn("_kw", kept)
+    # Repeated keywords of a row are counted by comparing within the row's own
+    # (short) keyword list.
     keyword_counts = F.transform(
         F.array_distinct("_kw"),
         lambda w: F.struct(F.concat(F.lit("k"), w).alias("tag"),
