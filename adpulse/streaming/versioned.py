@@ -74,13 +74,13 @@ def change_set_sink(root: str):
     """A ``foreachBatch`` function writing each batch's changed rows as change set
     ``batch=<id>``; a replayed batch overwrites its own change set only."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(VERSION_COLUMN, F.lit(int(batch_id))).write.mode("overwrite").parquet(
-            version_path(root, batch_id))
+        batch.write.mode("overwrite").parquet(version_path(root, batch_id))
     return sink
 
 
 def latest_totals(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest value of each key across all change sets under ``root``."""
+    """The newest value of each key across all change sets under ``root`` (the
+    batch number comes from each change set's folder name)."""
     changes = spark.read.parquet(root)
     newest = [F.max_by(F.col(v), F.col(VERSION_COLUMN)).alias(v) for v in values]
     return changes.groupBy(*keys).agg(*newest)
