@@ -69,8 +69,9 @@ def write_table_version(df: DataFrame, root: str, version: str | None = None) ->
 def profile_text_lines(profiles: DataFrame, key: str, tag: str = "tag", weight: str = "weight") -> DataFrame:
     """One text line per key: ``(key,List((tag,weight), ...))``, tags sorted.
 
-    The tags of one key are collected into one line, which is the export
-    format itself; a key's line holds exactly its profile rows.
+    The export format puts all of a key's tags on one line, so each line is
+    built from that key's pairs in one task; the tabular profile (one row per
+    key and tag) is the form to use for further processing.
     """
     pairs = F.concat(F.lit("("), F.col(tag), F.lit(","), F.col(weight).cast("string"), F.lit(")"))
     grouped = profiles.groupBy(key).agg(F.array_sort(F.collect_list(pairs)).alias("_pairs"))

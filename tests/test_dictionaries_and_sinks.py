@@ -71,11 +71,15 @@ def test_file_sinks(spark, scratch_dir):
         write_json_lines(report, path)
     version = write_table_version(report, os.path.join(scratch_dir, "store"))
     assert spark.read.parquet(version).count() == 1
-    profiles = spark.createDataFrame([("u", "b", 2), ("u", "a", 1)], "user_key string, tag string, weight bigint")
+    profiles = spark.createDataFrame([("u", "b", 2), ("u", "a", 1), ("v", "z", 3)] +
+                                     [("big", f"t{i:04d}", i) for i in range(500)],
+                                     "user_key string, tag string, weight bigint")
     text = os.path.join(scratch_dir, "text")
     write_profile_text(profiles, text, "user_key")
-    write_profile_text(profiles, text, "user_key")
-    assert [r.value for r in spark.read.text(text).collect()] == ["(u,List((a,1), (b,2)))"]
+    write_profile_text(profiles.repartition(5), text, "user_key")
+    lines = sorted(r.value for r in spark.read.text(text).collect())
+    big = "(big,List(" + ", ".join(f"(t{i:04d},{i})" for i in range(500)) + "))"
+    assert lines == sorted([big, "(u,List((a,1), (b,2)))", "(v,List((z,3)))"])
 
 
 def test_jobs_write_their_outputs(spark, data_root):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from adpulse.operators.profiles import (merge_profiles, profile_maps, tag_audience_sizes, top_tags,
                                         user_tag_profiles)
 from adpulse.operators.tags import event_tags, keyword_tags
-from adpulse.sources.sinks import profile_text_lines
 from tests.factories import log_frame
 
 EMPTY_DICT = "appid string, appname string"
@@ -69,8 +68,7 @@ def test_profile_views(spark):
         profiles, spark.createDataFrame([("u2", "a", 1), ("u3", "z", 4)], "user_key string, tag string, weight bigint")
     ).collect()}
     assert merged[("u2", "a")] == 3 and merged[("u3", "z")] == 4 and merged[("u1", "d")] == 5
-    lines = {r.value for r in profile_text_lines(profiles.where("user_key = 'u2'"), "user_key").collect()}
-    assert lines == {"(u2,List((a,2)))"}
+
 
 
 def test_join_path_for_long_stopword_lists_gives_same_tags(spark, data_root, monkeypatch):
