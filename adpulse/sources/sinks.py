@@ -51,8 +51,11 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
-                  partition_by: list[str] | None = None) -> None:
-    """Snappy Parquet; by default refuses to overwrite."""
+                  partition_by: list[str] | None = None, single_file: bool = False) -> None:
+    """Snappy Parquet; by default refuses to overwrite. ``single_file`` writes one
+    part file through one task, which only suits small outputs."""
+    if single_file:
+        df = df.coalesce(1)
     writer = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

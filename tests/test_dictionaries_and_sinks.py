@@ -9,7 +9,7 @@ import pytest
 from adpulse.operators.dictionaries import publish_app_names, resolve_app_name, resolve_app_name_stored
 from adpulse.sources.dictionaries import app_dictionary_csv, app_dictionary_tsv, app_name_conflicts
 from adpulse.sources.sinks import (append_jdbc, ensure_jdbc_table, read_jdbc, write_jdbc, write_json_lines,
-                                   write_profile_text, write_table_version)
+                                   write_parquet, write_profile_text, write_table_version)
 from tests.factories import log_frame
 
 
@@ -69,6 +69,11 @@ def test_file_sinks(spark, scratch_dir):
     assert spark.read.json(path).count() == 1
     with pytest.raises(Exception):
         write_json_lines(report, path)
+    single = os.path.join(scratch_dir, "single")
+    write_parquet(report.repartition(3), single, single_file=True)
+    assert len([f for f in os.listdir(single) if f.endswith(".parquet")]) == 1
+    with pytest.raises(Exception):
+        write_parquet(report, single)
     version = write_table_version(report, os.path.join(scratch_dir, "store"))
     assert spark.read.parquet(version).count() == 1
     profiles = spark.createDataFrame([("u", "b", 2), ("u", "a", 1), ("v", "z", 3)] +
