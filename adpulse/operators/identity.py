@@ -175,11 +175,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 def update_components(assignments: DataFrame, new_edges: DataFrame) -> DataFrame:
     """Components over stored (id, person_key) assignments plus new (src, dst) edges.
 
-    An assignment is an edge from an ID to its component's label, which keeps
-    every earlier link; new edges may merge earlier persons.
+    Only persons that a new edge touches are recomputed: their assignments
+    (each an edge from an ID to its label, which keeps every earlier link)
+    and the new edges go through the components run; every other person is
+    carried over unchanged. New edges may merge earlier persons.
     """
-    stored = assignments.select(F.col("id").alias("src"), F.col("person_key").alias("dst"))
-    return connected_components(stored.unionByName(new_edges.select("src", "dst")))
+    edges = new_edges.select("src", "dst")
+    touched = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    stored = assignments.select("id", "person_key")
+    hit_persons = stored.join(touched, "id", "left_semi").select("person_key").distinct()
+    affected = stored.join(hit_persons, "person_key", "left_semi")
+    untouched = stored.join(hit_persons, "person_key", "left_anti")
+    relinked = connected_components(
+        affected.select(F.col("id").alias("src"), F.col("person_key").alias("dst")).unionByName(edges))
+    return untouched.select("id", "person_key").unionByName(relinked.select("id", "person_key"))
 
 
 def unified_profiles(vertices: DataFrame, components: DataFrame) -> DataFrame:
