@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, language_id, mixing, simhash, token_files
+from adpulse.llm import (
+    decontamination, language_id, licenses, mixing, quality, secrets, simhash, token_files)
 from adpulse.llm.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -61,3 +62,28 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None =
     """Write every document's token ids to seekable files and report what the files hold."""
     manifest = token_files.write_token_files(read_table(spark, data_dir, "documents"), vocabulary or vocabulary_path())
     return token_files.read_token_files(spark, manifest)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score of every document, learned from three quarters of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality.learn_quality(documents.where(~held_out).join(labels, "doc_id"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the base kinds, a digest of their places, and all places."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    return found.select("doc_id", *map(of, secrets.BASE_KINDS), F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
+                        secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    documents = read_table(spark, data_dir, "documents")
+    return licenses.find_notices(documents, licenses.learn_notices(documents))
