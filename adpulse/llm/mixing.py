@@ -91,6 +91,8 @@ def smoothed_targets(totals: dict[str, float], smoothing: float = SMOOTHING) ->
 
 def _totals(scored: DataFrame, rate: Column, count: int) -> list[float]:
     """Expected tokens of each domain at these rates."""
+    if not count:
+        return []
     sums = scored.agg(*[F.sum(F.col("tokens") * rate * F.col("domains")[i]) for i in range(count)]).first()
     return [float(x or 0.0) for x in sums]
 
