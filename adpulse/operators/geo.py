@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adpulse.functions.geohash import add_geohash
 from adpulse.functions.ids import primary_user_id
@@ -18,15 +17,6 @@ from adpulse.functions.kpi import kpi_flag_columns, kpi_sum_columns
 from adpulse.functions.numbers import java_double_or_null
 from adpulse.schema import KPI_COLUMNS
 
-# Reply layout of the reverse geocoder; only the fields the dictionary needs.
-GEOCODER_REPLY_SCHEMA = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("result", T.StructType([
-        T.StructField("business", T.StringType()),
-        T.StructField("pois", T.ArrayType(T.StructType([T.StructField("tag", T.StringType())]))),
-    ])),
-])
-
 
 def coordinate_value(c: Column | str) -> Column:
     """A coordinate as a double; '', NULL and text that is not a number give NULL."""
@@ -66,26 +56,32 @@ def coordinate_geohashes(log: DataFrame) -> DataFrame:
     return with_geohash(pairs).where(F.col("geohash").isNotNull())
 
 
-def business_from_reply(reply: Column) -> Column:
-    """District text of a parsed geocoder reply; '' for failures and unparsable replies.
+def _text_at(value: Column, path: str) -> Column:
+    """The string at a path of a JSON value; '' for a missing value or another type."""
+    found = F.try_variant_get(value, path, "variant")
+    text = F.try_variant_get(value, path, "string")
+    return F.when(F.coalesce(F.schema_of_variant(found) == "STRING", F.lit(False)), text).otherwise(F.lit(""))
+
+
+def business_from_reply(body: Column) -> Column:
+    """District text of a geocoder reply; '' for failures and text that isn't one JSON value.
 
-    With status 0, the reply's ``business`` when non-empty, else all POI tags
-    joined with no separator. Any other status, an empty body or text that is
-    not JSON gives ''.
+    With status 0, the reply's ``business`` when it is a non-empty string,
+    else all POI tags joined with no separator.
     """
-    business = reply["result"]["business"]
-    pois = F.coalesce(reply["result"]["pois"], F.array().cast("array<struct<tag:string>>"))
-    poi_text = F.array_join(F.transform(pois, lambda p: F.coalesce(p["tag"], F.lit(""))), "")
-    ok = F.coalesce(F.trim(reply["status"]) == "0", F.lit(False))
-    text = F.when(F.coalesce(business, F.lit("")) != "", business).otherwise(poi_text)
-    return F.when(ok, text).otherwise(F.lit(""))
+    # Inside an array, anything before or after the reply breaks the JSON or adds an element.
+    replies = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    reply = F.get(replies, F.lit(0))
+    business = _text_at(reply, "$.result.business")
+    pois = F.coalesce(F.try_variant_get(reply, "$.result.pois", "array<variant>"), F.array().cast("array<variant>"))
+    poi_text = F.array_join(F.transform(pois, lambda p: _text_at(p, "$.tag")), "")
+    ok = (F.size(replies) == 1) & (F.trim(F.try_variant_get(reply, "$.status", "string")) == "0")
+    return F.when(F.coalesce(ok, F.lit(False)), F.when(business != "", business).otherwise(poi_text)).otherwise(F.lit(""))
 
 
 def parse_geocoder_responses(responses: DataFrame) -> DataFrame:
-    """(lat, long, business) for every stored reply; each body is parsed once."""
-    parsed = responses.select(
-        "lat", "long", F.from_json("body", GEOCODER_REPLY_SCHEMA, {"mode": "PERMISSIVE"}).alias("_reply"))
-    return parsed.select("lat", "long", business_from_reply(F.col("_reply")).alias("business"))
+    """(lat, long, business) for every stored reply."""
+    return responses.select("lat", "long", business_from_reply(F.col("body")).alias("business"))
 
 
 def business_dictionary(log: DataFrame, responses: DataFrame, precision: int = 12) -> DataFrame:

@@ -4,34 +4,17 @@ Each identified event links its primary ID to every ID it carries (a star, so
 k IDs give k edges, never all pairs). Persons are the connected components of
 that graph, labelled by their smallest ID in binary order.
 
-Components are found with the alternating large-star / small-star method
-(Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014):
-every step is one per-node ``min`` aggregate and one join, the number of
-rounds grows with log^2 of the graph size whatever its diameter, and no node
-ever gathers its neighbours into one record, so a placeholder ID linked to a
-third of all devices is just a hot join key that adaptive execution splits.
-Each round's edges are checkpointed to the session's checkpoint folder, which
-cuts the lineage and lets a lost executor's work be recomputed from there.
+Components are found by ``adpulse.operators.components``.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import all_user_ids, primary_user_id
-from adpulse.operators.tags import event_tag_rows, identified, with_event_tag_array
-from adpulse.session import checkpoint_dir
-
-MAX_ROUNDS = 64
-# Rounds with at least this many edges set finished components aside.
-PRUNE_MIN_EDGES = 1_000_000
-
-
-class ComponentsDidNotConverge(RuntimeError):
-    """Raised instead of returning partial labels."""
+from adpulse.operators.components import connected_components
+from adpulse.operators.tags import identified, with_event_tag_array, without_stop_tags
 
 
 def with_all_ids(log: DataFrame) -> DataFrame:
@@ -50,145 +33,29 @@ def identity_vertices(log: DataFrame, app_dictionary: DataFrame, stopwords: Data
     """(id, tag, weight): a row's event tags go to its primary ID, plus one
     weight-0 tag per ID of the row; the row's other IDs get nothing."""
     rows = identified(log)
-    tagged = with_event_tag_array(rows, app_dictionary, stopwords, business, base_weight, id_tags=True)
-    if tagged is not None:
-        both = tagged.select(F.col("user_key").alias("id"), F.inline("_tags"))
-    else:
-        tags = event_tag_rows(rows, app_dictionary, stopwords, business, ["user_key"], base_weight)
-        id_tags = rows.select("user_key", F.explode(all_user_ids()).alias("tag")).withColumn(
-            "weight", F.lit(0).cast("bigint"))
-        both = tags.unionByName(id_tags).withColumnRenamed("user_key", "id")
-    return both.groupBy("id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
-
-
-def _normalise(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
-    """Undirected edges as distinct (hi, lo) pairs with hi > lo; self-loops dropped."""
-    pairs = edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-    return pairs.where(F.col("hi") != F.col("lo")).distinct()
-
-
-def _node_min(edges: DataFrame) -> DataFrame:
-    """Per node with smaller neighbours: the smallest of them (node, m)."""
-    return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each edge (hi, lo) becomes (hi, m(lo)), m(x) the smallest of x and its neighbours."""
-    mins = _node_min(edges)
-    joined = edges.join(mins, edges["lo"] == mins["node"], "left")
-    return joined.select("hi", F.coalesce("m", "lo").alias("lo"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node hi links itself and all its smaller neighbours to m(hi)."""
-    mins = _node_min(edges)
-    joined = edges.join(mins, edges["hi"] == mins["node"], "inner")
-    moved = joined.select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    owner = mins.select(F.col("node").alias("hi"), F.col("m").alias("lo"))
-    return moved.unionByName(owner).where(F.col("hi") != F.col("lo")).distinct()
-
-
-def _cut(df: DataFrame, folder: str, step: int) -> DataFrame:
-    """Write a round's edges under the checkpoint folder and continue from the written table."""
-    path = f"{folder}/round-{step}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-_FLAGGED_EDGES = "hi string, lo string, finished boolean"
-
-
-def _flag_finished(edges: DataFrame) -> DataFrame:
-    """Mark the edges of components that are already finished stars.
-
-    A component is finished when its smallest node has no smaller neighbour
-    and every other node's only edge leads to it. Per node, one aggregate
-    counts smaller neighbours (``up``) and whether it is anyone's smaller
-    neighbour (``down``); a star is finished when its centre has ``up = 0``
-    and all its leaves have ``up = 1, down = 0``.
-    """
-    roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
-        edges.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
-    stats = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    clean = stats.select(F.col("node").alias("hi"),
-                         ((F.col("up") == 1) & (F.col("down") == 0)).cast("int").alias("_clean"))
-    per_centre = edges.join(clean, "hi", "inner").groupBy("lo").agg(F.min("_clean").alias("_all_clean"))
-    centres = per_centre.join(stats.select(F.col("node").alias("lo"), F.col("up").alias("_up")), "lo", "inner")
-    done = centres.where((F.col("_all_clean") == 1) & (F.col("_up") == 0)).select(
-        "lo", F.lit(True).alias("finished"))
-    return edges.join(done, "lo", "left").select(
-        "hi", "lo", F.coalesce("finished", F.lit(False)).alias("finished"))
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every component is a star around its smallest node: no node has two
-    smaller neighbours and no node with a smaller neighbour is itself someone's
-    smaller neighbour. One aggregate answers both."""
-    roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
-        edges.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
-    per_node = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    return per_node.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))).isEmpty()
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS, prune_min_edges: int = PRUNE_MIN_EDGES) -> DataFrame:
-    """(id, person_key) for every node of ``edges``, labelled by the smallest node.
-
-    While a round leaves at least ``prune_min_edges`` edges, components that
-    have become finished stars are set aside, so later rounds only process
-    the edges still changing (typically a few large components); below that
-    size one global star test per round is cheaper. Nodes with only a
-    self-loop map to themselves.
-    """
-    spark = edges.sparkSession
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/components-{uuid.uuid4().hex}"
-    given = _cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), folder, 0)
-    nodes = given.select(F.col("src").alias("id")).unionByName(given.select(F.col("dst").alias("id"))).distinct()
-    current = _normalise(given)
-    finished = []
-    for step in range(1, max_rounds + 1):
-        moved = _cut(_small_star(_large_star(current)), folder, step)
-        if moved.count() < prune_min_edges:
-            if _is_star_forest(moved):
-                finished.append(moved)
-                break
-            current = moved
-            continue
-        path = f"{folder}/flagged-{step}"
-        _flag_finished(moved).write.mode("overwrite").partitionBy("finished").parquet(path)
-        flagged = spark.read.schema(_FLAGGED_EDGES).parquet(path)
-        finished.append(flagged.where(F.col("finished")).select("hi", "lo"))
-        current = flagged.where(~F.col("finished")).select("hi", "lo")
-        if current.isEmpty():
-            break
-    else:
-        raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
-    done = finished[0]
-    for part in finished[1:]:
-        done = done.unionByName(part)
-    labels = done.select(F.col("hi").alias("id"), F.col("lo").alias("person_key"))
-    return nodes.join(labels, "id", "left").select(
-        "id", F.coalesce("person_key", "id").alias("person_key")
-    )
+    tagged = with_event_tag_array(rows, app_dictionary, business, base_weight, id_tags=True)
+    both = tagged.select(F.col("user_key").alias("id"), F.inline("_tags"))
+    summed = both.groupBy("id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+    return without_stop_tags(summed, stopwords).select("id", "tag", "weight")
 
 
 def update_components(assignments: DataFrame, new_edges: DataFrame) -> DataFrame:
     """Components over stored (id, person_key) assignments plus new (src, dst) edges.
 
-    Only persons that a new edge touches are recomputed: their assignments
-    (each an edge from an ID to its label, which keeps every earlier link)
-    and the new edges go through the components run; every other person is
-    carried over unchanged. New edges may merge earlier persons.
+    A stored ID stands for its whole person: each end of a new edge is replaced
+    by its stored label, and components are found on those labels and the new
+    IDs only. Persons that a new edge joins are then relabelled, so a person
+    with very many IDs costs no more than any other.
     """
-    edges = new_edges.select("src", "dst")
-    touched = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     stored = assignments.select("id", "person_key")
-    hit_persons = stored.join(touched, "id", "left_semi").select("person_key").distinct()
-    affected = stored.join(hit_persons, "person_key", "left_semi")
-    untouched = stored.join(hit_persons, "person_key", "left_anti")
-    relinked = connected_components(
-        affected.select(F.col("id").alias("src"), F.col("person_key").alias("dst")).unionByName(edges))
-    return untouched.select("id", "person_key").unionByName(relinked.select("id", "person_key"))
+    edges = new_edges.select("src", "dst")
+    for end in ("src", "dst"):
+        labels = stored.select(F.col("id").alias(end), F.col("person_key").alias("_label"))
+        edges = edges.join(labels, end, "left").withColumn(end, F.coalesce("_label", end)).drop("_label")
+    moved = connected_components(edges.distinct())
+    renamed = moved.select(F.col("id").alias("person_key"), F.col("person_key").alias("_new"))
+    kept = stored.join(renamed, "person_key", "left").select("id", F.coalesce("_new", "person_key").alias("person_key"))
+    return kept.unionByName(moved.join(stored, "id", "left_anti"))
 
 
 def unified_profiles(vertices: DataFrame, components: DataFrame) -> DataFrame:

@@ -26,10 +26,28 @@ def request_time(c: str = "requestdate"):
     return F.when(text.rlike(REQUEST_TIME_PATTERN), value)
 
 
+def request_hour(c: str = "requestdate"):
+    """The full hour of ``request_time``, from the text's own parts."""
+    text = F.col(c)
+    parts = [F.substring(text, start, length).cast("int") for start, length in ((1, 4), (6, 2), (9, 2), (12, 2))]
+    return F.when(request_time(c).isNotNull(), F.call_function("try_make_timestamp_ntz", *parts, F.lit(0), F.lit(0)))
+
+
+def _repeated(log: DataFrame) -> DataFrame:
+    """Rows equal in all columns (NULL equal to NULL) that occur more than once, with ``copies``.
+
+    Rows are first counted by a hash, so that only those whose hash repeats
+    are compared, and shuffled, in all their columns.
+    """
+    marked = log.withColumn("_hash", F.xxhash64(*log.columns))
+    hashes = marked.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
+    candidates = marked.join(hashes, "_hash", "left_semi").drop("_hash")
+    return candidates.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
 def duplicate_rows(log: DataFrame) -> DataFrame:
     """Rows equal in all columns (NULL equal to NULL) that occur more than once."""
-    counted = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.where(F.col("copies") > 1).select(
+    return _repeated(log).select(
         "sessionid", "requestmode", "requestdate", F.col("copies").cast("bigint"))
 
 
@@ -49,8 +67,8 @@ def quality_report(log: DataFrame) -> DataFrame:
     stacked = F.explode(F.array(*[
         F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("rows")) for n in names]))
     simple = checks.select(stacked.alias("r")).select("r.check", "r.rows")
-    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.lit("extra_copy").alias("check"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("rows"))
+    copies = _repeated(log).agg(
+        F.lit("extra_copy").alias("check"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("rows"))
     return simple.unionByName(copies)
 
 

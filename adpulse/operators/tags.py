@@ -21,7 +21,6 @@ from adpulse.functions.geohash import add_geohash
 from adpulse.functions.ids import all_user_ids, primary_user_id
 from adpulse.functions.text import empty_if_null, utf16_length
 from adpulse.operators.geo import coordinate_value, in_box, lookup_business
-from adpulse.operators.partitioning import spread_thin_input
 from adpulse.schema import CHINA_MOBILE, CHINA_TELECOM, CHINA_UNICOM
 
 Tagger = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -188,32 +187,18 @@ def tag_rows(rows: DataFrame, app_dictionary: DataFrame, row_cols: Sequence[str]
     return out
 
 
-def event_tag_rows(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
-                   business: DataFrame, row_cols: Sequence[str], base_weight: int = 2,
-                   extra_taggers: Sequence[Tagger] = ()) -> DataFrame:
-    """(row_cols..., tag, weight) rows of every tag of every event in ``log``:
-    base tags, keyword tags, location tags and those of ``extra_taggers``."""
-    taggers = [keyword_tagger(stopwords), location_tagger(business), *extra_taggers]
-    return tag_rows(log, app_dictionary, row_cols, taggers, base_weight)
-
-
 def identified(log: DataFrame) -> DataFrame:
     """Rows that carry a device ID, with their ``user_key``."""
     return log.withColumn("user_key", primary_user_id()).where(F.col("user_key").isNotNull())
 
 
-# Largest stop-word list shipped to every task as one array (each word is
-# compared against the whole array); longer lists are matched with a join.
-MAX_INLINE_STOPWORDS = 10_000
 _TAG_STRUCT = "array<struct<tag:string,weight:bigint>>"
 
 
-def _stopword_array(stopwords: DataFrame) -> DataFrame | None:
-    """The stop words as a one-row, one-array table, or None when the list is too long."""
-    stops = stopwords.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull()).distinct()
-    if stops.count() > MAX_INLINE_STOPWORDS:
-        return None
-    return stops.agg(F.collect_list("_stop").alias("_stops"))
+def without_stop_tags(rows: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Tag rows without the keyword tags of stop words. Only keyword tags start with 'k'."""
+    stops = stopwords.where(F.col("word").isNotNull()).select(F.concat(F.lit("k"), F.col("word")).alias("tag")).distinct()
+    return rows.join(stops, "tag", "left_anti")
 
 
 def _with_locations(rows: DataFrame, business: DataFrame) -> DataFrame:
@@ -230,25 +215,20 @@ def _with_locations(rows: DataFrame, business: DataFrame) -> DataFrame:
     return joined.withColumn("_bn", F.coalesce("_bn", F.lit(""))).drop("_la", "_lo", "_cell", "_key", "_d_key")
 
 
-def with_event_tag_array(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
-                         business: DataFrame, base_weight: int = 2, id_tags: bool = False) -> DataFrame | None:
+def with_event_tag_array(log: DataFrame, app_dictionary: DataFrame, business: DataFrame,
+                         base_weight: int = 2, id_tags: bool = False) -> DataFrame:
     """Add ``_tags``: each row's distinct tags with their weights, as one array.
 
     Everything happens inside the row: base tags weigh ``base_weight``,
     repeated keywords are counted, location tags weigh 1, and with
-    ``id_tags`` every device ID of the row is added with weight 0. The stop
-    words travel to each task as one array, so no step regroups rows.
-    Returns None when the stop-word list is too long to ship that way.
+    ``id_tags`` every device ID of the row is added with weight 0. Stop words
+    are still among the keywords; ``without_stop_tags`` drops them once the
+    tags are rows.
     """
-    stops = _stopword_array(stopwords)
-    if stops is None:
-        return None
-    named = with_tag_app_name(spread_thin_input(log), app_dictionary)
-    # The stop-word side is one row holding one array of checked length.
-    located = _with_locations(named, business).crossJoin(F.broadcast(stops))
+    located = _with_locations(with_tag_app_name(log, app_dictionary), business)
     words = F.split(empty_if_null("keywords"), KEYWORD_SPLIT_PATTERN, -1)
     kept = F.filter(words, lambda w: (utf16_length(w) >= KEYWORD_MIN_LENGTH)
-                    & (utf16_length(w) <= KEYWORD_MAX_LENGTH) & ~F.array_contains(F.col("_stops"), w))
+                    & (utf16_length(w) <= KEYWORD_MAX_LENGTH))
     tagged = located.withColumn("_kw", kept)
     # Repeated keywords of a row are counted by comparing within the row's own
     # (short) keyword list.
@@ -264,20 +244,12 @@ def with_event_tag_array(log: DataFrame, app_dictionary: DataFrame, stopwords: D
     if id_tags:
         parts.append(F.transform(all_user_ids(), lambda t: F.struct(t.alias("tag"), F.lit(0).cast("bigint").alias("weight"))))
     out = tagged.withColumn("_tags", F.concat(*parts).cast(_TAG_STRUCT))
-    return out.drop("_kw", "_stops", "_gh", "_bn", "_app_tag_name")
+    return out.drop("_kw", "_gh", "_bn", "_app_tag_name")
 
 
 def event_tags(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
                business: DataFrame, base_weight: int = 2) -> DataFrame:
     """(sessionid, user_key, tag, weight): each identified event's distinct tags."""
-    rows = identified(log)
-    tagged = with_event_tag_array(rows, app_dictionary, stopwords, business, base_weight)
-    if tagged is not None:
-        return tagged.select("sessionid", "user_key", F.inline("_tags"))
-    # Stop-word list too long to ship: tag through joins, one id per row.
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    tags = event_tag_rows(rows, app_dictionary, stopwords, business,
-                          ["_row", "sessionid", "user_key"], base_weight)
-    return (tags.groupBy("_row", "sessionid", "user_key", "tag")
-            .agg(F.sum("weight").cast("bigint").alias("weight"))
-            .drop("_row"))
+    tagged = with_event_tag_array(identified(log), app_dictionary, business, base_weight)
+    rows = without_stop_tags(tagged.select("sessionid", "user_key", F.inline("_tags")), stopwords)
+    return rows.select("sessionid", "user_key", "tag", "weight")

@@ -16,13 +16,13 @@ def ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """App dictionary of the report layout (one name per app id)."""
-    return app_dictionary_tsv(read_table(spark, data_dir, "app_dict_tsv"))
+    """App dictionary of the report layout (one name per app id), written for lookups."""
+    return materialise(spark, app_dictionary_tsv(read_table(spark, data_dir, "app_dict_tsv")), "report_dictionary")
 
 
 def tagging_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """App dictionary of the tagging layout (one name per app id)."""
-    return app_dictionary_csv(read_table(spark, data_dir, "app_dict_csv"))
+    """App dictionary of the tagging layout (one name per app id), written for lookups."""
+    return materialise(spark, app_dictionary_csv(read_table(spark, data_dir, "app_dict_csv")), "tagging_dictionary")
 
 
 def stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geohash -> business district dictionary built from the log and stored replies."""
-    return business_dictionary(ad_log(spark, data_dir), read_table(spark, data_dir, "geocoder_responses"))
+    built = business_dictionary(ad_log(spark, data_dir), read_table(spark, data_dir, "geocoder_responses"))
+    return materialise(spark, built, "district_dictionary")
 
 
 def tag_side_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -43,7 +44,9 @@ def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the job output folder and read it back.
 
     Later steps (several sinks, the returned result) then share one
-    computation, and the lineage is cut at a table in the shared folder.
+    computation, and the lineage is cut at a table in the shared folder. A
+    lookup read from a table also lets adaptive execution split the partition
+    of a hot key in the join, which it can't do below an aggregate.
     """
     path = new_output_path(spark, name)
     write_parquet(df, path)

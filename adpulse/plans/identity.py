@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ids import all_user_ids, primary_user_id
 from adpulse.operators import identity as ops
+from adpulse.operators.components import connected_components
 from adpulse.operators.kpi import kpi_report_via
 from adpulse.operators.profiles import tag_audience_sizes as audience_sizes
 from adpulse.plans.common import ad_log, materialise, tag_side_inputs
@@ -31,15 +32,20 @@ def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.identity_vertices(ad_log(spark, data_dir), *tag_side_inputs(spark, data_dir))
 
 
+def person_labels(spark: SparkSession, log: DataFrame) -> DataFrame:
+    """Person of every device ID of the log, written for lookups."""
+    return materialise(spark, connected_components(ops.identity_edges(log)), "person_labels")
+
+
 def id_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person label (smallest ID of the component) of every device ID."""
-    return ops.connected_components(ops.identity_edges(ad_log(spark, data_dir)))
+    return person_labels(spark, ad_log(spark, data_dir))
 
 
 def build_unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     log = ad_log(spark, data_dir)
     vertices = ops.identity_vertices(log, *tag_side_inputs(spark, data_dir))
-    components = ops.connected_components(ops.identity_edges(log))
+    components = person_labels(spark, log)
     return ops.unified_profiles(vertices, components)
 
 
@@ -63,13 +69,13 @@ def hub_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_person_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person of every identified event."""
     log = ad_log(spark, data_dir)
-    return ops.event_person_keys(log, ops.connected_components(ops.identity_edges(log)))
+    return ops.event_person_keys(log, person_labels(spark, log))
 
 
 def kpi_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine funnel measures per person across all of the person's IDs."""
     log = ad_log(spark, data_dir)
-    components = ops.connected_components(ops.identity_edges(log))
+    components = person_labels(spark, log)
     keyed = log.withColumn("user_key", primary_user_id()).where(F.col("user_key").isNotNull())
     labels = components.select(F.col("id").alias("user_key"), "person_key")
     return kpi_report_via(keyed, ["user_key"], labels, ["user_key"], ["person_key"])
@@ -84,7 +90,7 @@ def person_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_identity_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored person assignments updated with a new day's ingested raw events,
     written as a new assignment version."""
-    stored = materialise(spark, id_components(spark, data_dir), "id_assignments")
+    stored = id_components(spark, data_dir)
     new_edges = ops.identity_edges(ingest_ad_log(spark, data_dir))
     updated = ops.update_components(stored, new_edges)
     path = write_table_version(updated, f"{output_root(spark)}/id_assignments_versions")

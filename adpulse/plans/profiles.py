@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import primary_user_id
 from adpulse.operators import profiles as ops
 from adpulse.operators import tags
-from adpulse.plans.common import ad_log, materialise, stopwords, tag_side_inputs
+from adpulse.plans.common import ad_log, materialise, stopwords, tag_side_inputs, tagging_dictionary
 from adpulse.plans.ingest import ingest_ad_log
 from adpulse.session import output_root
 from adpulse.sources.sinks import write_profile_text, write_table_version
+from adpulse.sources.tables import read_table
 
 
 def event_primary_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +71,23 @@ def user_profile_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def custom_tagger_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles from the base tags plus caller-supplied taggers.
+def clicked_app_tagger(store: DataFrame, weight: int = 3) -> tags.Tagger:
+    """Tagger for clicks: 'CLICK' + the published name of the app where the ad was clicked."""
+    names = store.where(F.col("appname") != "").select(F.col("appid"), F.col("appname").alias("_published"))
 
-    Here the caller supplies the keyword and location taggers, the two
-    taggers the profile job ships with, through the extension point.
-    """
-    app_dict, words, business = tag_side_inputs(spark, data_dir)
-    taggers = [tags.keyword_tagger(words), tags.location_tagger(business)]
-    return ops.profiles_with_taggers(ad_log(spark, data_dir), app_dict, taggers)
+    def tag(rows: DataFrame, row_cols: Sequence[str]) -> DataFrame:
+        clicks = rows.where((F.col("requestmode") == 3) & (F.col("iseffective") == 1)).select(*row_cols, "appid")
+        return clicks.join(names, "appid").select(
+            *row_cols, F.concat(F.lit("CLICK"), F.col("_published")).alias("tag"), F.lit(weight).alias("weight"))
+    return tag
+
+
+def custom_tagger_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles from the base tags plus a caller's own tagger, which marks the apps
+    where each device clicks ads."""
+    app_dict = tagging_dictionary(spark, data_dir)
+    clicks = clicked_app_tagger(read_table(spark, data_dir, "app_store"))
+    return ops.profiles_with_taggers(ad_log(spark, data_dir), app_dict, [clicks])
 
 
 def merge_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

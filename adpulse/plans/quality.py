@@ -10,11 +10,8 @@ from adpulse.operators import quality as ops
 from adpulse.operators.dictionaries import resolve_app_name
 from adpulse.plans.common import ad_log, report_dictionary
 
-# Relative standard deviation of the distinct-count sketches; 5% bounds hold
-# at five standard deviations.
-REACH_RSD = 0.01
 # HyperLogLog sketch size (2^14 registers, about 0.8% standard error) for
-# sketches that are merged across groups.
+# distinct devices; exact while a group is small.
 REACH_LG_K = 14
 
 
@@ -34,11 +31,11 @@ def id_namespace_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_devices_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct devices per province and city (HyperLogLog++)."""
+    """Estimated distinct devices per province and city, close for small and large regions."""
     keyed = ad_log(spark, data_dir).withColumn("_device", primary_user_id()).where(
         F.col("_device").isNotNull())
     return keyed.groupBy("provincename", "cityname").agg(
-        F.approx_count_distinct("_device", REACH_RSD).cast("double").alias("devices"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("_device", REACH_LG_K)).cast("double").alias("devices"))
 
 
 def approx_app_reach(spark: SparkSession, data_dir: str) -> DataFrame:

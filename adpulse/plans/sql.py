@@ -21,7 +21,6 @@ def oracle_queries() -> dict[str, str]:
         "kpi_by_network": rq.KPI_BY_NETWORK_SQL,
         "kpi_by_device": rq.KPI_BY_DEVICE_SQL,
         "device_kpi_by_code": rq.DEVICE_KPI_BY_CODE_SQL,
-        "sql_over_log": rq.DEVICE_KPI_BY_CODE_SQL,
         "event_kpi_flags": rq.EVENT_KPI_FLAGS_SQL,
         "area_kpi_reports": rq.AREA_KPI_REPORTS_SQL,
         "kpi_by_app_and_province": rq.KPI_BY_APP_AND_PROVINCE_SQL,
@@ -53,7 +52,6 @@ def oracle_queries() -> dict[str, str]:
         "keyword_tag_counts": pq.KEYWORD_TAG_COUNTS_SQL,
         "event_tags": pq.EVENT_TAGS_SQL,
         "user_tag_profiles": pq.USER_TAG_PROFILES_SQL,
-        "custom_tagger_profiles": pq.USER_TAG_PROFILES_SQL,
         "stream_user_profiles": pq.USER_TAG_PROFILES_SQL,
         "tag_audience_sizes": pq.TAG_AUDIENCE_SIZES_SQL,
         "top_tags_per_user": pq.TOP_TAGS_PER_USER_SQL,

@@ -19,7 +19,9 @@ def _locations(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.read_log_stream(spark, data_dir, "ad_log.parquet")
+    # A streaming source lists a folder or pattern: the pattern matches a table that is
+    # one file as well as one that is a folder of part files.
+    return jobs.read_log_stream(spark, f"{data_dir.rstrip('/')}/ad_log.parque[t]")
 
 
 def stream_kpi_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

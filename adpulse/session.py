@@ -56,6 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             return current
         configured = configured or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if spark.conf.get("spark.master", "local").partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="adpulse-checkpoints-")
     if sc is not None:
         sc.setCheckpointDir(configured)
@@ -64,8 +66,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for job outputs: ``adpulse.output.root`` or a sibling of the checkpoints."""
-    configured = spark.conf.get("adpulse.output.root", None)
+    """Folder for job outputs: ``spark.adpulse.output.root`` or a sibling of the checkpoints."""
+    configured = spark.conf.get("spark.adpulse.output.root", None)
     if configured:
         return configured.rstrip("/")
     return checkpoint_dir(spark).rstrip("/") + "/adpulse-output"
@@ -77,8 +79,8 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 
 
 def jdbc_url(spark: SparkSession) -> str:
-    """Relational store for reports: ``adpulse.jdbc.url``, else an in-process Derby database."""
-    return spark.conf.get("adpulse.jdbc.url", None) or "jdbc:derby:memory:adpulse;create=true"
+    """Relational store for reports: ``spark.adpulse.jdbc.url``, else an in-process Derby database."""
+    return spark.conf.get("spark.adpulse.jdbc.url", None) or "jdbc:derby:memory:adpulse;create=true"
 
 
 def table_path(data_dir: str, name: str) -> str:

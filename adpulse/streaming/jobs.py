@@ -11,25 +11,19 @@ from pyspark.sql import functions as F
 
 from adpulse.operators.identity import identity_edges, update_components
 from adpulse.operators.kpi import kpi_report
-from adpulse.operators.tags import event_tag_rows, identified, with_event_tag_array
-from adpulse.operators.quality import request_time
+from adpulse.operators.tags import identified, with_event_tag_array, without_stop_tags
+from adpulse.operators.quality import request_hour
 from adpulse.schema import AD_LOG_SCHEMA
 from adpulse.streaming.versioned import (change_set_sink, latest_totals, latest_version, upsert_by_key,
                                          versioned_sink)
 
-# Rows may arrive up to this long after their request time.
-DEFAULT_LATENESS = "2 days"
 
-
-def read_log_stream(spark: SparkSession, folder: str, file_filter: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ad log in the Parquet files of ``folder`` (those matching ``file_filter``) as a stream."""
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ad log in the Parquet files at ``path`` (a folder or a pattern) as a stream."""
     reader = spark.readStream.schema(AD_LOG_SCHEMA)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _schema(df: DataFrame) -> str:
@@ -60,24 +54,16 @@ def run_region_kpi_stream(log_stream: DataFrame, checkpoint: str, target: str,
     return _run(writer, checkpoint, available_now)
 
 
-def run_hourly_kpi_stream(log_stream: DataFrame, checkpoint: str, target: str,
-                          lateness: str = DEFAULT_LATENESS, available_now: bool = True):
-    """Hourly funnel measures by request time, accepting rows up to ``lateness`` late.
+def run_hourly_kpi_stream(log_stream: DataFrame, checkpoint: str, target: str, available_now: bool = True):
+    """Hourly funnel measures by request time; a row counts in its hour however late it comes.
 
-    Window state is checkpointed and dropped once the watermark passes the
-    window's end, so state stays bounded by the lateness horizon.
+    The state holds one row for each hour, so it stays small without a
+    watermark, which a single wrong date in the future would push past all
+    other rows.
     """
     spark = log_stream.sparkSession
-    wall = request_time()
-    # The same wall time read as a UTC instant, whatever the session time zone,
-    # so hour windows and the watermark follow the logged clock.
-    instant = F.try_to_timestamp(F.concat(F.col("requestdate"), F.lit("+00:00")),
-                                 F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    timed = log_stream.withColumns({"_wall": wall, "_ts": instant}).where(F.col("_wall").isNotNull())
-    timed = timed.withWatermark("_ts", lateness)
-    report = kpi_report(timed, [F.window("_ts", "1 hour").alias("_w"),
-                                F.date_trunc("hour", F.col("_wall")).cast("timestamp_ntz").alias("window_start")])
-    out = report.select("window_start", *[c for c in report.columns if c not in ("_w", "window_start")])
+    timed = log_stream.withColumn("window_start", request_hour()).where(F.col("window_start").isNotNull())
+    out = kpi_report(timed, ["window_start"])
     writer = out.writeStream.outputMode("update").foreachBatch(
         versioned_sink(spark, target, _schema(out), upsert_by_key(["window_start"])))
     return _run(writer, checkpoint, available_now)
@@ -93,14 +79,11 @@ def run_profile_stream(log_stream: DataFrame, app_dictionary: DataFrame, stopwor
     it carries. Each batch appends the totals it changed to ``target`` as its
     own change set; ``current_profiles`` reads the newest total per key.
     """
-    events = identified(log_stream)
-    tagged = with_event_tag_array(events, app_dictionary, stopwords, business)
-    if tagged is None:
-        rows = event_tag_rows(events, app_dictionary, stopwords, business, ["user_key"])
-    else:
-        rows = tagged.select("user_key", F.inline("_tags"))
+    tagged = with_event_tag_array(identified(log_stream), app_dictionary, business)
+    rows = without_stop_tags(tagged.select("user_key", F.inline("_tags")), stopwords)
     totals = rows.groupBy("user_key", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(change_set_sink(target))
+    spark = log_stream.sparkSession
+    writer = totals.writeStream.outputMode("update").foreachBatch(change_set_sink(spark, target, _schema(totals)))
     return _run(writer, checkpoint, available_now)
 
 

@@ -70,9 +70,12 @@ def versioned_sink(spark: SparkSession, root: str, schema: str,
     return sink
 
 
-def change_set_sink(root: str):
+def change_set_sink(spark: SparkSession, root: str, schema: str):
     """A ``foreachBatch`` function writing each batch's changed rows as change set
-    ``batch=<id>``; a replayed batch overwrites its own change set only."""
+    ``batch=<id>``; a replayed batch overwrites its own change set only. The table
+    starts with an empty change set of ``schema``."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(version_path(root, -1))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(version_path(root, batch_id))
     return sink

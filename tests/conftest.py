@@ -27,7 +27,7 @@ def spark():
     session = build_session(
         "local[4]", app_name="adpulse-tests", shuffle_partitions=4,
         extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-               "adpulse.output.root": os.path.join(scratch, "out"),
+               "spark.adpulse.output.root": os.path.join(scratch, "out"),
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -69,17 +69,3 @@ def test_profile_views(spark):
     ).collect()}
     assert merged[("u2", "a")] == 3 and merged[("u3", "z")] == 4 and merged[("u1", "d")] == 5
 
-
-
-def test_join_path_for_long_stopword_lists_gives_same_tags(spark, data_root, monkeypatch):
-    from adpulse.operators import tags as tag_ops
-    from adpulse.operators.identity import identity_vertices
-    from adpulse.plans.common import ad_log, tag_side_inputs
-    from tests.helpers import rows_of
-
-    data_dir = f"{data_root}/odd"
-    log, side = ad_log(spark, data_dir), tag_side_inputs(spark, data_dir)
-    in_row = [rows_of(f(log, *side)) for f in (event_tags, user_tag_profiles, identity_vertices)]
-    monkeypatch.setattr(tag_ops, "MAX_INLINE_STOPWORDS", 0)
-    joined = [rows_of(f(log, *side)) for f in (event_tags, user_tag_profiles, identity_vertices)]
-    assert joined == in_row
