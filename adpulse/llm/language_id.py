@@ -86,17 +86,17 @@ def learn_profiles(documents: DataFrame, text: str = "text", language: str = "la
                    sample_per_language: int = 2000, profile_size: int = PROFILE_SIZE) -> Profiles:
     """Profiles of every language named in ``documents``.
 
-    Learns from at most ``sample_per_language`` whole documents of each
-    language, those whose key has the smallest hash. Rows with a null text,
-    language or key are left out. Ties in frequency go to the smaller n-gram.
+    Learns from about ``sample_per_language`` whole documents of each language,
+    or all if it has fewer, chosen by a hash of their key. Rows with a null
+    text, language or key are left out. Ties in frequency go to the smaller n-gram.
     Only the finished profiles reach the driver.
     """
     labelled = documents.select(F.col(key).alias("key"), F.col(text).alias("text"),
                                 F.col(language).alias("language")).dropna()
-    order = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
-    chosen = labelled.select("key", "language").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= sample_per_language).select("key", "language")
-    counts = labelled.join(chosen, ["key", "language"], "left_semi").select("language", "text").mapInPandas(
+    rows = {r["language"]: r["count"] for r in labelled.select("key", "language").groupBy("language").count().collect()}
+    share = F.coalesce(*[F.when(F.col("language") == x, F.lit(sample_per_language / n)) for x, n in rows.items()], F.lit(0.0))
+    chance = F.shiftrightunsigned(F.xxhash64("key"), 11) / F.lit(float(1 << 53))
+    counts = labelled.where(chance < share).select("language", "text").mapInPandas(
         _gram_counts, "language string, gram long, n long")
     totals = counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
     ranked = totals.withColumn("rank", F.row_number().over(
