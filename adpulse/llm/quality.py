@@ -80,20 +80,24 @@ def fit_preferences(better: np.ndarray, worse: np.ndarray, penalty: float = PENA
     return weights
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", sample_rows: int = SAMPLE_ROWS,
-                  pairs: int = PAIRS) -> QualityModel:
-    """Learn from rows labelled 1 (good) and 0 (bad).
-
-    At most about ``sample_rows`` random rows are used, of which only the
-    features reach the driver, and ``pairs`` random pairs of a good and a bad
-    one. Rows with another or no label are left out; without both kinds every
-    document gets the same score.
+def learn_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                  label: str = "quality", sample_rows: int = SAMPLE_ROWS, pairs: int = PAIRS) -> QualityModel:
+    """Learn from the documents that ``labels`` calls 1 (good) or 0 (bad).
+
+    About ``sample_rows`` random labels are used at most. They are drawn before
+    the texts are read, so they are few enough to broadcast, and no text is
+    shuffled. Only the features reach the driver. The weights follow from
+    ``pairs`` random pairs of a good and a bad document. Labels of another value
+    and those without a document are left out; without both kinds every document
+    gets the same score.
     """
-    known = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    rows = known.select("label").count()
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).alias("label"))
+    rows = known.count()
     known = known.sample(min(1.0, sample_rows / rows), seed=3) if rows > sample_rows else known
-    sample = known.select(_per_text(lambda texts: pd.Series([features(t) for t in texts]), "array<double>")(
-        F.col("text")).alias("features"), "label").toPandas()
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(known), "key")
+    rated = texts.select("key", "label", _per_text(lambda texts: pd.Series([features(t) for t in texts]), "array<double>")(
+        F.col("text")).alias("features"))
+    sample = rated.dropDuplicates(["key"]).toPandas()
     values = np.array(sample["features"].tolist(), float).reshape(-1, len(FEATURES))
     good = sample["label"].to_numpy() == 1
     if not good.any() or good.all():

@@ -68,8 +68,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score of every document, learned from three quarters of the labelled ones."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality.learn_quality(documents.where(~held_out).join(labels, "doc_id"))
+    model = quality.learn_quality(documents, read_table(spark, data_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
 

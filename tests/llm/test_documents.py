@@ -135,12 +135,12 @@ def test_quality_of_held_out_documents(spark):
     good = [prose(rng, "aa", 60) for _ in range(60)]
     texts = [t if i % 4 else t.replace(" ", "!! ").upper() for i, t in enumerate(good)]
     docs = documents(spark, texts).withColumn("quality", (F.col("doc_id") % 4 > 0).cast("int"))
-    model = quality.learn_quality(docs.where("doc_id < 40"))
+    model = quality.learn_quality(docs, docs.where("doc_id < 40").select("doc_id", "quality"))
     scored = docs.withColumn("score", quality.quality_of(F.col("text"), model)).where("doc_id >= 40").collect()
     assert all((r.score >= quality.GOOD) == (r.quality == 1) for r in scored)
     odd = documents(spark, ODD).select(quality.quality_of(F.col("text"), model).alias("s")).collect()
     assert all(0 <= r.s <= 1 for r in odd)
-    assert quality.learn_quality(docs.limit(0)).score(np.zeros((1, len(quality.FEATURES)))) == pytest.approx(quality.GOOD)
+    assert quality.learn_quality(docs, docs.limit(0)).score(np.zeros((1, len(quality.FEATURES)))) == pytest.approx(quality.GOOD)
 
 
 def test_chat_segments_come_back_unchanged(spark):
