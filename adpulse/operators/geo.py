@@ -99,6 +99,22 @@ def business_dictionary(log: DataFrame, responses: DataFrame, precision: int = 1
     return cells.groupBy("geohash").agg(F.max("business").alias("business"))
 
 
+def refresh_business_dictionary(dictionary: DataFrame, replies: DataFrame, precision: int = 12) -> DataFrame:
+    """``dictionary`` (geohash, business) with newer geocoder replies merged in.
+
+    A cell takes the newest non-empty district among its replies (replied_at,
+    then reply_id); failed and empty replies never erase one. Replies outside
+    the dictionary box are ignored. Merging the same replies again changes
+    nothing.
+    """
+    inside = with_geohash(replies.where(in_dictionary_box()), precision)
+    parsed = inside.select("geohash", "replied_at", "reply_id", business_from_reply(F.col("body")).alias("_text"))
+    newest = parsed.groupBy("geohash").agg(
+        F.max(F.when(F.col("_text") != "", F.struct("replied_at", "reply_id", "_text")))["_text"].alias("_new"))
+    merged = dictionary.select("geohash", "business").join(newest, "geohash", "full")
+    return merged.select("geohash", F.coalesce("_new", "business", F.lit("")).alias("business"))
+
+
 def coordinates_to_geocode(log: DataFrame, responses: DataFrame) -> DataFrame:
     """In-box coordinates with no stored reply of any content."""
     return distinct_coordinates(log).join(

@@ -9,7 +9,9 @@ Components are found by ``adpulse.operators.components``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import all_user_ids, primary_user_id
@@ -94,3 +96,47 @@ def event_person_keys(log: DataFrame, components: DataFrame) -> DataFrame:
         F.col("user_key").isNotNull())
     labels = components.select(F.col("id").alias("user_key"), "person_key")
     return keyed.join(labels, "user_key", "inner").select("sessionid", "user_key", "person_key")
+
+
+def trusted_row_ids(log: DataFrame, hubs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """(extra..., row, id, events): each ID that rows carry and ``hubs`` (id) lacks.
+
+    Rows with the same IDs (and ``extra`` columns) are taken together as one
+    ``row``, counted by ``events``.
+    """
+    rows = with_all_ids(log).groupBy(*extra, F.array_distinct("ids").alias("ids")).agg(F.count(F.lit(1)).alias("events"))
+    carried = rows.select(*extra, F.sha2(F.to_json("ids"), 256).alias("row"), F.explode("ids").alias("id"), "events")
+    return carried.join(hubs.select("id"), "id", "left_anti").select(*extra, "row", "id", "events")
+
+
+def co_occurrence_edges(row_ids: DataFrame) -> DataFrame:
+    """Distinct (src, dst): the smallest ID of each ``row`` to each of its IDs, itself included."""
+    stars = row_ids.groupBy("row").agg(F.min("id").alias("src"), F.collect_set("id").alias("ids"))
+    return stars.select("src", F.explode("ids").alias("dst")).distinct()
+
+
+def hash_edges(ids: DataFrame) -> DataFrame:
+    """(src, dst) between distinct ``ids`` (id) that stand for one hashed value.
+
+    These are a raw ID and its MD5 or SHA-1 form, and hashes of one kind that
+    differ in ASCII letter case only.
+    """
+    kind, value = F.substring_index("id", "#", 1), F.expr("substring(id, instr(id, '#') + 1)")
+    folded = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    raw = F.array(F.concat(kind, F.lit("M#"), F.md5(value)), F.concat(kind, F.lit("S#"), F.sha1(value)))
+    forms = F.when(F.length(kind) == 2, raw).otherwise(F.array(F.concat(kind, F.lit("#"), folded)))
+    keyed = ids.select("id", F.explode(forms).alias("form"))
+    first = F.min("id").over(Window.partitionBy("form"))
+    return keyed.select(first.alias("src"), F.col("id").alias("dst")).where(F.col("src") != F.col("dst")).distinct()
+
+
+def advertiser_frequencies(row_ids: DataFrame, persons: DataFrame) -> DataFrame:
+    """(advertisersid, frequency, persons): how many persons have how many of an advertiser's rows.
+
+    ``row_ids`` comes from ``trusted_row_ids`` with the column advertisersid;
+    all IDs of a row belong to one person of ``persons`` (id, person_key).
+    """
+    # One ID per row is enough to find its person.
+    rows = row_ids.groupBy("advertisersid", "row").agg(F.min("id").alias("id"), F.first("events").alias("events"))
+    seen = rows.join(persons, "id").groupBy("advertisersid", "person_key").agg(F.sum("events").alias("frequency"))
+    return seen.groupBy("advertisersid", "frequency").agg(F.count(F.lit(1)).alias("persons"))

@@ -253,3 +253,19 @@ def event_tags(log: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
     tagged = with_event_tag_array(identified(log), app_dictionary, business, base_weight)
     rows = without_stop_tags(tagged.select("sessionid", "user_key", F.inline("_tags")), stopwords)
     return rows.select("sessionid", "user_key", "tag", "weight")
+
+
+def clicked_app_tagger(store: DataFrame) -> Tagger:
+    """Tagger for clicks: 'CA' + the published name of the app where the ad was clicked, weight 1.
+
+    An app without a published name is marked by its id. Clicks are summed per
+    row key and app before the lookup; ``store`` has one row per appid.
+    """
+    names = store.where(F.col("appname") != "").select("appid", F.col("appname").alias("_published"))
+
+    def tag(rows: DataFrame, row_cols: Sequence[str]) -> DataFrame:
+        clicks = rows.where((F.col("requestmode") == 3) & (F.col("iseffective") == 1) & (F.col("appid") != ""))
+        per_app = clicks.groupBy(*row_cols, "appid").agg(F.count(F.lit(1)).alias("weight"))
+        return per_app.join(names, "appid", "left").select(
+            *row_cols, F.concat(F.lit("CA"), F.coalesce("_published", "appid")).alias("tag"), "weight")
+    return tag

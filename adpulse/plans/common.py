@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators.geo import business_dictionary
 from adpulse.sources.dictionaries import app_dictionary_csv, app_dictionary_tsv, stopword_set
-from adpulse.sources.sinks import write_jdbc, write_parquet
+from adpulse.sources.sinks import write_jdbc, write_json_lines, write_parquet
 from adpulse.sources.tables import read_ad_log, read_table
 from adpulse.session import jdbc_url, new_output_path
 
@@ -56,3 +58,12 @@ def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def store_report(spark: SparkSession, df: DataFrame, table: str, mode: str = "overwrite") -> None:
     """Write a report to the session's relational store."""
     write_jdbc(df, jdbc_url(spark), table, mode)
+
+
+def publish_new(spark: SparkSession, df: DataFrame, name: str, json_path: str | None, table: str | None) -> None:
+    """Write a report as JSON lines and as a relational table, neither of which may exist.
+
+    Targets that the caller doesn't name get a new name after ``name``.
+    """
+    write_json_lines(df, json_path or new_output_path(spark, f"{name}_json"))
+    write_jdbc(df, jdbc_url(spark), table or f"{name.upper()}_{uuid.uuid4().hex[:12].upper()}", "errorifexists")

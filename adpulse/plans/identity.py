@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ids import all_user_ids, primary_user_id
 from adpulse.operators import identity as ops
+from adpulse.operators.clicks import effective
 from adpulse.operators.components import connected_components
 from adpulse.operators.kpi import kpi_report_via
 from adpulse.operators.profiles import tag_audience_sizes as audience_sizes
-from adpulse.plans.common import ad_log, materialise, tag_side_inputs
+from adpulse.plans.common import ad_log, materialise, publish_new, tag_side_inputs
 from adpulse.plans.ingest import ingest_ad_log
 from adpulse.session import output_root
 from adpulse.sources.sinks import write_profile_text, write_table_version
@@ -95,3 +96,30 @@ def incremental_identity_update(spark: SparkSession, data_dir: str) -> DataFrame
     updated = ops.update_components(stored, new_edges)
     path = write_table_version(updated, f"{output_root(spark)}/id_assignments_versions")
     return spark.read.parquet(path)
+
+
+def _trusted_persons(spark: SparkSession, log: DataFrame, hubs: DataFrame) -> DataFrame:
+    row_ids = ops.trusted_row_ids(log, hubs)
+    seen = materialise(spark, ops.co_occurrence_edges(row_ids), "trusted_edges")
+    hashed = ops.hash_edges(seen.select(F.col("dst").alias("id")).distinct())
+    return materialise(spark, connected_components(seen.unionByName(hashed)), "trusted_persons")
+
+
+def trusted_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person of every device ID, placeholder IDs left out and hashed IDs joined to their raw IDs."""
+    return _trusted_persons(spark, ad_log(spark, data_dir), materialise(spark, hub_ids(spark, data_dir), "hub_ids"))
+
+
+def advertiser_reach_frequency(spark: SparkSession, data_dir: str, json_path: str | None = None,
+                               table: str | None = None) -> DataFrame:
+    """How many persons saw each advertiser's ads how often, published as JSON lines and a new table.
+
+    The caller may name both targets; the job fails if one exists and leaves it
+    as it is. By default they are new for each run.
+    """
+    log = ad_log(spark, data_dir)
+    hubs = materialise(spark, hub_ids(spark, data_dir), "hub_ids")
+    shown = ops.trusted_row_ids(log.where(effective(2)), hubs, ("advertisersid",))
+    report = materialise(spark, ops.advertiser_frequencies(shown, _trusted_persons(spark, log, hubs)), "advertiser_reach")
+    publish_new(spark, report, "advertiser_reach", json_path, table)
+    return report

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from adpulse.operators import profiles as ops
 from adpulse.operators import tags
 from adpulse.plans.common import ad_log, materialise, stopwords, tag_side_inputs, tagging_dictionary
 from adpulse.plans.ingest import ingest_ad_log
-from adpulse.session import output_root
-from adpulse.sources.sinks import write_profile_text, write_table_version
+from adpulse.session import new_output_path, output_root
+from adpulse.sources.sinks import read_profile_text, write_profile_text, write_table_version
 from adpulse.sources.tables import read_table
 
 
@@ -71,22 +69,11 @@ def user_profile_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def clicked_app_tagger(store: DataFrame, weight: int = 3) -> tags.Tagger:
-    """Tagger for clicks: 'CLICK' + the published name of the app where the ad was clicked."""
-    names = store.where(F.col("appname") != "").select(F.col("appid"), F.col("appname").alias("_published"))
-
-    def tag(rows: DataFrame, row_cols: Sequence[str]) -> DataFrame:
-        clicks = rows.where((F.col("requestmode") == 3) & (F.col("iseffective") == 1)).select(*row_cols, "appid")
-        return clicks.join(names, "appid").select(
-            *row_cols, F.concat(F.lit("CLICK"), F.col("_published")).alias("tag"), F.lit(weight).alias("weight"))
-    return tag
-
-
 def custom_tagger_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles from the base tags plus a caller's own tagger, which marks the apps
     where each device clicks ads."""
     app_dict = tagging_dictionary(spark, data_dir)
-    clicks = clicked_app_tagger(read_table(spark, data_dir, "app_store"))
+    clicks = tags.clicked_app_tagger(read_table(spark, data_dir, "app_store"))
     return ops.profiles_with_taggers(ad_log(spark, data_dir), app_dict, [clicks])
 
 
@@ -99,3 +86,30 @@ def merge_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = ops.merge_profiles(stored, new_profiles)
     path = write_table_version(merged, f"{output_root(spark)}/profile_store")
     return spark.read.parquet(path)
+
+
+def click_app_profiles(spark: SparkSession, data_dir: str, tagger: tags.Tagger | None = None) -> DataFrame:
+    """Device profiles extended by the caller's ``tagger``.
+
+    A tagger is a function made with its side tables, which turns events into
+    weighted tags. The default one marks the published apps where each device
+    clicks ads.
+    """
+    tagger = tagger or tags.clicked_app_tagger(read_table(spark, data_dir, "app_store"))
+    return ops.user_tag_profiles(ad_log(spark, data_dir), *tag_side_inputs(spark, data_dir), extra_taggers=[tagger])
+
+
+def profile_text_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Device profiles as read back from their text export at ``path``, one line per device.
+
+    Raises ``ValueError`` with some of the differing rows if the text doesn't
+    give back exactly the exported profiles.
+    """
+    path = path or new_output_path(spark, "profile_text")
+    profiles = materialise(spark, build_user_profiles(spark, data_dir), "exported_profiles")
+    write_profile_text(profiles, path, "user_key", mode="errorifexists")
+    found = read_profile_text(spark, path)
+    differences = ops.profile_differences(profiles, found).take(5)
+    if differences:
+        raise ValueError(f"the profile text at {path} differs from the profiles, for example in {differences}")
+    return found

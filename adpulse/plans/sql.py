@@ -52,6 +52,7 @@ def oracle_queries() -> dict[str, str]:
         "keyword_tag_counts": pq.KEYWORD_TAG_COUNTS_SQL,
         "event_tags": pq.EVENT_TAGS_SQL,
         "user_tag_profiles": pq.USER_TAG_PROFILES_SQL,
+        "profile_text_export": pq.USER_TAG_PROFILES_SQL,
         "stream_user_profiles": pq.USER_TAG_PROFILES_SQL,
         "tag_audience_sizes": pq.TAG_AUDIENCE_SIZES_SQL,
         "top_tags_per_user": pq.TOP_TAGS_PER_USER_SQL,

@@ -79,7 +79,7 @@ def test_own_tagger_and_sql_over_log(spark, scratch_dir):
         "app_store": spark.createDataFrame([("7", "Game"), ("8", "")], "appid string, appname string"),
         "app_dict_csv": spark.createDataFrame([(1, "n,1,2,3,7,5")], "line_no long, line string")})
     tags = {r.tag: r.weight for r in profiles.custom_tagger_profiles(spark, folder).collect()}
-    assert tags["CLICKGame"] == 6 and sum(t.startswith("CLICK") for t in tags) == 1
+    assert {t: w for t, w in tags.items() if t.startswith("CA")} == {"CAGame": 2, "CA8": 1}
     offers = [{"isbid": 1, "iswin": w, "adspacetypename": "s", "networkmannername": "n", "bidprice": p}
               for w, p in ((0, 2.0), (1, 5.0), (0, 1.0), (1, 1.0))]
     folder = _log_folder(spark, f"{scratch_dir}/sql", [*offers, {"isbid": 0}])
