@@ -87,7 +87,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", l
     Nodes may have any orderable type. After each round the components that
     have become finished stars are set aside, so later rounds only process
     the edges still changing. Nodes with only a self-loop map to themselves;
-    edges with a null end are ignored; an empty edge table gives no rows.
+    edges with a null end are ignored; an empty edge table gives no rows. The
+    result is read from a written table, so joins with it split hot labels too.
     """
     tables = _Tables(edges.sparkSession)
     given = tables.cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
@@ -107,4 +108,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", l
     else:
         raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
     labels = finished.select(F.col("hi").alias("id"), F.col("lo").alias(label))
-    return nodes.join(labels, "id", "left").select("id", F.coalesce(label, "id").alias(label))
+    return tables.cut(nodes.join(labels, "id", "left").select("id", F.coalesce(label, "id").alias(label)))

@@ -41,23 +41,37 @@ def identity_vertices(log: DataFrame, app_dictionary: DataFrame, stopwords: Data
     return without_stop_tags(summed, stopwords).select("id", "tag", "weight")
 
 
-def update_components(assignments: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """Components over stored (id, person_key) assignments plus new (src, dst) edges.
+def joined_persons(assignments: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """(id, person_key): the new label of each stored person and each new ID that new edges touch.
 
     A stored ID stands for its whole person: each end of a new edge is replaced
     by its stored label, and components are found on those labels and the new
-    IDs only. Persons that a new edge joins are then relabelled, so a person
-    with very many IDs costs no more than any other.
+    IDs only. So a person with very many IDs costs no more than any other.
     """
-    stored = assignments.select("id", "person_key")
     edges = new_edges.select("src", "dst")
     for end in ("src", "dst"):
-        labels = stored.select(F.col("id").alias(end), F.col("person_key").alias("_label"))
+        labels = assignments.select(F.col("id").alias(end), F.col("person_key").alias("_label"))
         edges = edges.join(labels, end, "left").withColumn(end, F.coalesce("_label", end)).drop("_label")
-    moved = connected_components(edges.distinct())
-    renamed = moved.select(F.col("id").alias("person_key"), F.col("person_key").alias("_new"))
+    return connected_components(edges.distinct())
+
+
+def component_changes(assignments: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """(id, person_key) of all new IDs and of the stored IDs whose label new (src, dst) edges change."""
+    stored = assignments.select("id", "person_key")
+    joined = joined_persons(stored, new_edges)
+    renamed = joined.where(F.col("id") != F.col("person_key")).select(
+        F.col("id").alias("person_key"), F.col("person_key").alias("_new"))
+    moved = stored.join(renamed, "person_key").select("id", F.col("_new").alias("person_key"))
+    return moved.unionByName(joined.join(stored, "id", "left_anti"))
+
+
+def update_components(assignments: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """Components over stored (id, person_key) assignments plus new (src, dst) edges."""
+    stored = assignments.select("id", "person_key")
+    joined = joined_persons(stored, new_edges)
+    renamed = joined.select(F.col("id").alias("person_key"), F.col("person_key").alias("_new"))
     kept = stored.join(renamed, "person_key", "left").select("id", F.coalesce("_new", "person_key").alias("person_key"))
-    return kept.unionByName(moved.join(stored, "id", "left_anti"))
+    return kept.unionByName(joined.join(stored, "id", "left_anti"))
 
 
 def unified_profiles(vertices: DataFrame, components: DataFrame) -> DataFrame:

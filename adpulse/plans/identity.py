@@ -33,20 +33,20 @@ def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.identity_vertices(ad_log(spark, data_dir), *tag_side_inputs(spark, data_dir))
 
 
-def person_labels(spark: SparkSession, log: DataFrame) -> DataFrame:
-    """Person of every device ID of the log, written for lookups."""
-    return materialise(spark, connected_components(ops.identity_edges(log)), "person_labels")
+def person_labels(log: DataFrame) -> DataFrame:
+    """Person of every device ID of the log, in a table written for lookups."""
+    return connected_components(ops.identity_edges(log))
 
 
 def id_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person label (smallest ID of the component) of every device ID."""
-    return person_labels(spark, ad_log(spark, data_dir))
+    return person_labels(ad_log(spark, data_dir))
 
 
 def build_unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     log = ad_log(spark, data_dir)
     vertices = ops.identity_vertices(log, *tag_side_inputs(spark, data_dir))
-    components = person_labels(spark, log)
+    components = person_labels(log)
     return ops.unified_profiles(vertices, components)
 
 
@@ -70,13 +70,13 @@ def hub_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_person_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person of every identified event."""
     log = ad_log(spark, data_dir)
-    return ops.event_person_keys(log, person_labels(spark, log))
+    return ops.event_person_keys(log, person_labels(log))
 
 
 def kpi_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine funnel measures per person across all of the person's IDs."""
     log = ad_log(spark, data_dir)
-    components = person_labels(spark, log)
+    components = person_labels(log)
     keyed = log.withColumn("user_key", primary_user_id()).where(F.col("user_key").isNotNull())
     labels = components.select(F.col("id").alias("user_key"), "person_key")
     return kpi_report_via(keyed, ["user_key"], labels, ["user_key"], ["person_key"])
@@ -102,7 +102,7 @@ def _trusted_persons(spark: SparkSession, log: DataFrame, hubs: DataFrame) -> Da
     row_ids = ops.trusted_row_ids(log, hubs)
     seen = materialise(spark, ops.co_occurrence_edges(row_ids), "trusted_edges")
     hashed = ops.hash_edges(seen.select(F.col("dst").alias("id")).distinct())
-    return materialise(spark, connected_components(seen.unionByName(hashed)), "trusted_persons")
+    return connected_components(seen.unionByName(hashed))
 
 
 def trusted_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,4 +50,4 @@ def stream_id_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person assignments kept current as log rows stream in."""
     checkpoint, target = _locations(spark, "id_components")
     jobs.run_component_stream(_log_stream(spark, data_dir), checkpoint, target)
-    return jobs.current(spark, target).select("id", "person_key")
+    return jobs.current_components(spark, target).select("id", "person_key")

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators.identity import identity_edges, update_components
+from adpulse.operators.identity import component_changes, identity_edges
 from adpulse.operators.kpi import kpi_report
 from adpulse.operators.tags import identified, with_event_tag_array, without_stop_tags
 from adpulse.operators.quality import request_hour
 from adpulse.schema import AD_LOG_SCHEMA
-from adpulse.streaming.versioned import (change_set_sink, latest_totals, latest_version, upsert_by_key,
-                                         versioned_sink)
+from adpulse.streaming.versioned import (SNAPSHOT_EVERY, change_set_sink, current_rows, latest_version,
+                                         upsert_by_key, versioned_sink)
+
+PROFILE_KEYS = ["user_key", "tag"]
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,7 +73,7 @@ def run_hourly_kpi_stream(log_stream: DataFrame, checkpoint: str, target: str, a
 
 def run_profile_stream(log_stream: DataFrame, app_dictionary: DataFrame, stopwords: DataFrame,
                        business: DataFrame, checkpoint: str, target: str,
-                       available_now: bool = True):
+                       available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY):
     """Keep device tag profiles current.
 
     The running weight of every (user_key, tag) lives in the checkpointed
@@ -83,29 +85,33 @@ def run_profile_stream(log_stream: DataFrame, app_dictionary: DataFrame, stopwor
     rows = without_stop_tags(tagged.select("user_key", F.inline("_tags")), stopwords)
     totals = rows.groupBy("user_key", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
     spark = log_stream.sparkSession
-    writer = totals.writeStream.outputMode("update").foreachBatch(change_set_sink(spark, target, _schema(totals)))
+    writer = totals.writeStream.outputMode("update").foreachBatch(
+        change_set_sink(spark, target, _schema(totals), PROFILE_KEYS, snapshot_every=snapshot_every))
     return _run(writer, checkpoint, available_now)
 
 
 def current_profiles(spark: SparkSession, target: str) -> DataFrame:
-    """Newest total per (user_key, tag) over all change sets of a profile stream."""
-    return latest_totals(spark, target, ["user_key", "tag"], ["weight"])
+    """Newest total per (user_key, tag) of a profile stream."""
+    return current_rows(spark, target, PROFILE_KEYS)
 
 
 def run_component_stream(log_stream: DataFrame, checkpoint: str, target: str,
-                         available_now: bool = True):
-    """Keep person assignments current: each batch's edges are merged with the
-    stored assignments, which may join earlier persons."""
-    spark = log_stream.sparkSession
+                         available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY):
+    """Keep person assignments current: each batch appends its new IDs and the
+    IDs whose person it joined to another as its own change set."""
+    def changes(assignments: DataFrame, batch: DataFrame) -> DataFrame:
+        return component_changes(assignments, identity_edges(batch))
+
+    writer = log_stream.writeStream.foreachBatch(change_set_sink(
+        log_stream.sparkSession, target, "id string, person_key string", ["id"], changes, snapshot_every))
+    return _run(writer, checkpoint, available_now)
 
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return update_components(previous, identity_edges(batch))
 
-    writer = log_stream.writeStream.foreachBatch(
-        versioned_sink(spark, target, "id string, person_key string", merge))
-    return _run(writer, checkpoint, available_now)
+def current_components(spark: SparkSession, target: str) -> DataFrame:
+    """Newest person of every device ID of a component stream."""
+    return current_rows(spark, target, ["id"])
 
 
-def current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest version of a stream's result table."""
+def current(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of a report stream's result table."""
     return latest_version(spark, target)

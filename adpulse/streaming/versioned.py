@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "batch"
+SNAPSHOT_EVERY = 50
 
 
 def version_path(root: str, batch_id: int) -> str:
@@ -25,18 +26,20 @@ def initialise(spark: SparkSession, root: str, schema: str) -> None:
         version_path(_commits(root), -1))
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (optionally older than batch ``before``), or None.
+def _newest(spark: SparkSession, root: str, before: int | None = None) -> int:
+    """Number of the newest committed version (optionally older than batch ``before``).
 
     A version counts once its commit entry, written after its data, exists.
     """
     commits = spark.read.parquet(_commits(root))
     if before is not None:
         commits = commits.where(F.col("version") < before)
-    newest = commits.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return spark.read.parquet(version_path(root, newest))
+    return commits.agg(F.max("version")).first()[0]
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The newest committed version (optionally older than batch ``before``)."""
+    return spark.read.parquet(version_path(root, _newest(spark, root, before)))
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
@@ -47,18 +50,15 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
         version_path(_commits(root), batch_id))
 
 
-def upsert_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+def upsert_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """Merge rule: rows of the batch replace stored rows with the same key."""
-    def merge(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if previous is None:
-            return updates
-        kept = previous.join(updates.select(*keys), keys, "left_anti")
-        return kept.unionByName(updates)
+    def merge(previous: DataFrame, updates: DataFrame) -> DataFrame:
+        return previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     return merge
 
 
 def versioned_sink(spark: SparkSession, root: str, schema: str,
-                   merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+                   merge: Callable[[DataFrame, DataFrame], DataFrame]):
     """A ``foreachBatch`` function that merges each batch into the previous version.
 
     The table starts as an empty version of ``schema``.
@@ -70,20 +70,36 @@ def versioned_sink(spark: SparkSession, root: str, schema: str,
     return sink
 
 
-def change_set_sink(spark: SparkSession, root: str, schema: str):
-    """A ``foreachBatch`` function writing each batch's changed rows as change set
-    ``batch=<id>``; a replayed batch overwrites its own change set only. The table
-    starts with an empty change set of ``schema``."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(version_path(root, -1))
+def _snapshots(root: str) -> str:
+    return f"{root.rstrip('/')}/_snapshots"
+
+
+def change_set_sink(spark: SparkSession, root: str, schema: str, keys: list[str],
+                    changes: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                    snapshot_every: int = SNAPSHOT_EVERY):
+    """A ``foreachBatch`` function that writes each batch's changed rows only.
+
+    These are the batch's rows, or what ``changes`` makes of the current rows
+    and the batch. A replayed batch overwrites its own change set only. After
+    every ``snapshot_every`` batches all current rows are written as a
+    snapshot, so readers never merge more change sets than that.
+    """
+    initialise(spark, root, schema)
+    initialise(spark, _snapshots(root), schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(root, batch_id))
+        if batch_id % snapshot_every == 0 and _newest(spark, _snapshots(root), batch_id) < batch_id - 1:
+            write_version(current_rows(spark, root, keys, batch_id), _snapshots(root), batch_id - 1)
+        changed = changes(current_rows(spark, root, keys, batch_id), batch) if changes else batch
+        write_version(changed, root, batch_id)
     return sink
 
 
-def latest_totals(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest value of each key across all change sets under ``root`` (the
-    batch number comes from each change set's folder name)."""
-    changes = spark.read.parquet(root)
-    newest = [F.max_by(F.col(v), F.col(VERSION_COLUMN)).alias(v) for v in values]
-    return changes.groupBy(*keys).agg(*newest)
+def current_rows(spark: SparkSession, root: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The newest row of each key in a table of change sets (optionally as it was before batch ``before``)."""
+    base, last = _newest(spark, _snapshots(root), before), _newest(spark, root, before)
+    snapshot = spark.read.parquet(version_path(_snapshots(root), base))
+    later = spark.read.parquet(root).where(F.col(VERSION_COLUMN).between(base + 1, last))
+    rows = snapshot.withColumn(VERSION_COLUMN, F.lit(base)).unionByName(later)
+    return rows.groupBy(*keys).agg(*[
+        F.max_by(c, VERSION_COLUMN).alias(c) for c in snapshot.columns if c not in keys])

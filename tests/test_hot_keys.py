@@ -5,8 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.operators.components import large_star, small_star
+from adpulse.operators.dictionaries import resolve_app_name, resolve_app_name_stored
+from adpulse.operators.geo import lookup_business
+from adpulse.operators.identity import event_person_keys, unified_profiles
 from adpulse.plans import identity, profiles, reports
 from adpulse.plans.sql import oracle_queries
+from adpulse.schema import DEVICE_ID_PREFIXES
 from tests.conftest import TABLES
 from tests.helpers import duckdb_rows, rows_of
 
@@ -34,3 +39,67 @@ def skewed_dir(spark, data_root, tmp_path_factory):
                                  profiles.user_tag_profiles, profiles.top_tags_per_user])
 def test_hot_keys(spark, skewed_dir, job):
     assert rows_of(job(spark, skewed_dir)) == duckdb_rows(skewed_dir, oracle_queries()[job.__name__])
+
+
+@pytest.fixture(scope="module")
+def hot_rows(spark, tmp_path_factory):
+    """Rows of which two thirds have one key, and a lookup with a row for each key."""
+    folder = str(tmp_path_factory.mktemp("hot"))
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    key = F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise(digest)
+    lat = F.when(F.col("id") % 3 > 0, F.lit("30")).otherwise(F.format_string("30.%05d", "id"))
+    rows = spark.range(60_000).select(key.alias("key"), digest.alias("value"), lat.alias("lat"), F.lit("100").alias("long"))
+    rows.repartition(6).write.parquet(f"{folder}/rows")
+    rows.groupBy("key").agg(F.min("value").alias("value")).write.parquet(f"{folder}/lookup")
+    return spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/lookup")
+
+
+@pytest.fixture()
+def split_early(spark):
+    """Settings under which partitions of 100 kB are large and no side is broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.shuffle.partitions": "12",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _named(kind: str) -> dict:
+    return {"key": kind, "value": "appname"}
+
+
+def _devices(rows):
+    others = [F.lit("").alias(c) for c, _ in DEVICE_ID_PREFIXES if c != "imei"]
+    return rows.select(F.col("value").alias("sessionid"), F.col("key").alias("imei"), *others)
+
+
+JOINS = {
+    "app names": lambda rows, lookup: resolve_app_name(
+        rows.select(F.col("key").alias("appid"), F.lit("").alias("appname"), "value"), lookup.withColumnsRenamed(_named("appid"))),
+    "stored app names": lambda rows, lookup: resolve_app_name_stored(
+        rows.select(F.col("key").alias("appid"), F.lit("").alias("appname"), "value"), lookup.withColumnsRenamed(_named("appid"))),
+    "districts": lambda rows, lookup: lookup_business(
+        rows.select("lat", "long", F.col("value").alias("sessionid")),
+        lookup.select(F.col("key").alias("geohash"), F.col("value").alias("business"))),
+    "persons": lambda rows, lookup: event_person_keys(
+        _devices(rows), lookup.select(F.concat(F.lit("IM#"), "key").alias("id"), F.col("key").alias("person_key"))),
+    "profiles": lambda rows, lookup: unified_profiles(
+        rows.select(F.col("key").alias("id"), F.col("value").alias("tag"), F.lit(1).alias("weight")),
+        lookup.select(F.col("key").alias("id"), F.col("key").alias("person_key"))),
+    "large star": lambda rows, lookup: large_star(
+        rows.select(F.col("value").alias("hi"), F.col("key").alias("lo")), lookup.select(F.col("key").alias("node"), F.col("value").alias("m"))),
+    "small star": lambda rows, lookup: small_star(
+        rows.select(F.col("key").alias("hi"), F.col("value").alias("lo")), lookup.select(F.col("key").alias("node"), F.col("value").alias("m"))),
+}
+
+
+@pytest.mark.parametrize("join", JOINS)
+def test_joins_split_a_hot_key(hot_rows, split_early, join):
+    joined = JOINS[join](*hot_rows)
+    joined.collect()
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

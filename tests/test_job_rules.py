@@ -7,12 +7,10 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from adpulse.operators.dictionaries import resolve_app_name
 from adpulse.operators.geo import business_from_reply
 from adpulse.operators.identity import update_components
 from adpulse.operators.quality import duplicate_rows, quality_report
 from adpulse.plans import profiles, quality, reports, streams
-from adpulse.session import new_output_path
 from tests.factories import log_frame
 from tests.helpers import write_tables
 
@@ -84,26 +82,3 @@ def test_own_tagger_and_sql_over_log(spark, scratch_dir):
               for w, p in ((0, 2.0), (1, 5.0), (0, 1.0), (1, 1.0))]
     folder = _log_folder(spark, f"{scratch_dir}/sql", [*offers, {"isbid": 0}])
     assert [tuple(r) for r in reports.sql_over_log(spark, folder).collect()] == [("s", "n", 4, 2, 50.0, 5.0)]
-
-
-def test_hot_app_is_split_in_the_name_lookup(spark):
-    path = new_output_path(spark, "skew")
-    spark.range(60_000).select(F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias(
-        "appid"), F.lit("").alias("appname"), F.sha2(F.col("id").cast("string"), 256).alias("x")).repartition(
-        6).write.parquet(f"{path}/log")
-    spark.range(3000).select(F.when(F.col("id") == 1, F.lit("hot")).otherwise(F.col("id").cast("string")).alias(
-        "appid"), F.lit("n").alias("appname")).write.parquet(f"{path}/names")
-    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.shuffle.partitions": "12",
-           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
-    before = {k: spark.conf.get(k, None) for k in low}
-    for k, v in low.items():
-        spark.conf.set(k, v)
-    try:
-        named = resolve_app_name(spark.read.parquet(f"{path}/log"), spark.read.parquet(f"{path}/names"))
-        named.collect()
-        assert "skew=true" in named._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -49,13 +49,13 @@ def test_streams_equal_batch_results_across_restart(spark, data_root, scratch_di
     assert rows_of(got) == rows_of(kpi_by_region(log))
 
     cc_ckpt, cc_out = f"{scratch_dir}/ck_cc", f"{scratch_dir}/out_cc"
-    _stream_twice(spark, folder, lambda s: jobs.run_component_stream(s, cc_ckpt, cc_out))
-    assert rows_of(jobs.current(spark, cc_out).select("id", "person_key")) == rows_of(
+    _stream_twice(spark, folder, lambda s: jobs.run_component_stream(s, cc_ckpt, cc_out, snapshot_every=2))
+    assert rows_of(jobs.current_components(spark, cc_out).select("id", "person_key")) == rows_of(
         connected_components(identity_edges(log)))
 
     side = tag_side_inputs(spark, data_dir)
     pr_ckpt, pr_out = f"{scratch_dir}/ck_pr", f"{scratch_dir}/out_pr"
-    _stream_twice(spark, folder, lambda s: jobs.run_profile_stream(s, *side, pr_ckpt, pr_out))
+    _stream_twice(spark, folder, lambda s: jobs.run_profile_stream(s, *side, pr_ckpt, pr_out, snapshot_every=2))
     assert rows_of(jobs.current_profiles(spark, pr_out).select("user_key", "tag", "weight")) == rows_of(
         user_tag_profiles(log, *side))
 
