@@ -9,6 +9,7 @@ from adpulse.functions.ids import has_device_id
 from adpulse.functions.text import empty_if_null, present
 from adpulse.operators.geo import in_dictionary_box
 from adpulse.schema import DEVICE_ID_PREFIXES
+from adpulse.session import new_output_path
 
 REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -33,21 +34,24 @@ def request_hour(c: str = "requestdate"):
     return F.when(request_time(c).isNotNull(), F.call_function("try_make_timestamp_ntz", *parts, F.lit(0), F.lit(0)))
 
 
-def _repeated(log: DataFrame) -> DataFrame:
+def repeated_rows(log: DataFrame) -> DataFrame:
     """Rows equal in all columns (NULL equal to NULL) that occur more than once, with ``copies``.
 
     Rows are first counted by a hash, so that only those whose hash repeats
-    are compared, and shuffled, in all their columns.
+    are compared, and shuffled, in all their columns. The repeated hashes are
+    written as a table: a row with very many copies is then split in the join.
     """
     marked = log.withColumn("_hash", F.xxhash64(*log.columns))
     hashes = marked.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
-    candidates = marked.join(hashes, "_hash", "left_semi").drop("_hash")
+    path = new_output_path(log.sparkSession, "repeated_hashes")
+    hashes.write.parquet(path)
+    candidates = marked.join(log.sparkSession.read.parquet(path), "_hash", "left_semi").drop("_hash")
     return candidates.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def duplicate_rows(log: DataFrame) -> DataFrame:
     """Rows equal in all columns (NULL equal to NULL) that occur more than once."""
-    return _repeated(log).select(
+    return repeated_rows(log).select(
         "sessionid", "requestmode", "requestdate", F.col("copies").cast("bigint"))
 
 
@@ -67,7 +71,7 @@ def quality_report(log: DataFrame) -> DataFrame:
     stacked = F.explode(F.array(*[
         F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("rows")) for n in names]))
     simple = checks.select(stacked.alias("r")).select("r.check", "r.rows")
-    copies = _repeated(log).agg(
+    copies = repeated_rows(log).agg(
         F.lit("extra_copy").alias("check"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("rows"))
     return simple.unionByName(copies)
 

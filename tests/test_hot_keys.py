@@ -9,6 +9,7 @@ from adpulse.operators.components import large_star, small_star
 from adpulse.operators.dictionaries import resolve_app_name, resolve_app_name_stored
 from adpulse.operators.geo import lookup_business
 from adpulse.operators.identity import event_person_keys, unified_profiles
+from adpulse.operators.quality import repeated_rows
 from adpulse.plans import identity, profiles, reports
 from adpulse.plans.sql import oracle_queries
 from adpulse.schema import DEVICE_ID_PREFIXES
@@ -91,6 +92,9 @@ JOINS = {
     "profiles": lambda rows, lookup: unified_profiles(
         rows.select(F.col("key").alias("id"), F.col("value").alias("tag"), F.lit(1).alias("weight")),
         lookup.select(F.col("key").alias("id"), F.col("key").alias("person_key"))),
+    # Few but long rows: short equal ones would shrink to nothing when compressed.
+    "repeated rows": lambda rows, lookup: repeated_rows(rows.where("value < '03'").select("key", F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(600)), lambda i: F.sha2(F.concat("long", i.cast("string")), 256)), "").alias("filling"))),
     "large star": lambda rows, lookup: large_star(
         rows.select(F.col("value").alias("hi"), F.col("key").alias("lo")), lookup.select(F.col("key").alias("node"), F.col("value").alias("m"))),
     "small star": lambda rows, lookup: small_star(
