@@ -7,9 +7,12 @@ ordinary text out. The least probability for a family is set on ordinary
 paragraphs that the classifier didn't learn from. And a paragraph must share
 enough of its words' order with one of the family's notices.
 
-The classifier's features are sparse: only n-grams with a telling word count, one
-that notices have and few documents use. So a document without any telling word is
-"none" in all its paragraphs and needs no further look.
+The classifier's features are sparse: only n-grams with a telling word count, any
+word of the notices but for function words. A paragraph of more than three words
+that shares enough with a notice also has one of its pairs of neighbouring words. So
+paragraphs without a telling word, and longer ones without such a pair, are "none" and
+need no further look. Words and pairs come from the notices alone: a notice that many
+documents carry is found like a rare one.
 
 Only Spark's own functions and its machine-learning library touch the texts.
 """
@@ -30,7 +33,6 @@ from adpulse.llm.tables import keep
 NONE = "none"
 FEATURES = 1 << 13
 SAMPLE_DOCUMENTS = 2000
-COMMON = 0.03
 LEAST_SHARED = 0.6
 LEAST_PROBABILITY = 0.5
 
@@ -75,6 +77,10 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 }
 
+#: Words of the notices that any text uses.
+FUNCTION_WORDS = ("a", "and", "any", "are", "as", "by", "can", "for", "in", "is", "it", "may", "not", "of", "or", "that",
+                  "the", "this", "to", "under", "with", "without", "you")
+
 
 def _words(text: Column) -> Column:
     """Lower-cased words, any number as 0."""
@@ -97,9 +103,14 @@ def _telling(grams: Column, telling: tuple[str, ...]) -> Column:
     return F.filter(grams, lambda g: F.arrays_overlap(F.split(g, " "), _list(telling)))
 
 
-def _with_telling_words(documents: DataFrame, telling: tuple[str, ...], text: str) -> DataFrame:
-    """Documents that hold a telling word anywhere."""
-    return documents.where(F.arrays_overlap(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), _list(telling)))
+def _with_telling_words(rows: DataFrame, telling: tuple[str, ...], text: str) -> DataFrame:
+    """Rows whose text holds a telling word anywhere."""
+    return rows.where(F.arrays_overlap(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), _list(telling)))
+
+
+def _may_be_notice(grams: Column, telling: tuple[str, ...], pairs: tuple[str, ...]) -> Column:
+    """Whether n-grams hold a telling pair, or are those of three words at most with a telling one."""
+    return F.arrays_overlap(grams, _list(pairs)) | ((F.size(grams) <= 5) & F.arrays_overlap(grams, _list(telling)))
 
 
 def paragraphs(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -110,11 +121,12 @@ def paragraphs(documents: DataFrame, text: str = "text", key: str = "doc_id") ->
 
 @dataclass(frozen=True)
 class NoticeModel:
-    """A fitted classifier, its classes in order, the telling words and the least probability of a notice."""
+    """A fitted classifier, its classes in order, the telling words and pairs and the least probability of a notice."""
 
     stages: PipelineModel
     classes: tuple[str, ...]
     telling: tuple[str, ...]
+    pairs: tuple[str, ...]
     least: float
 
     def best(self, rows: DataFrame) -> DataFrame:
@@ -153,22 +165,19 @@ def learn_notices(documents: DataFrame, text: str = "text", key: str = "doc_id",
 
     Half of the paragraphs are learned as ordinary text, but for those that are
     close to a notice; on the other half the least probability is set, above
-    that of all of them. Words of notices that over one in thirty sampled
-    documents use tell nothing.
+    that of all of them.
     """
     spark = documents.sparkSession
     rows = documents.select(key).count()
     sample = keep(documents.select(F.col(key).alias("key"), F.col(text).alias("text")).sample(
         min(1.0, sample_documents / max(rows, 1)), seed=2), "licence-sample")
     examples = _examples(spark).select("family", _words(F.col("text")).alias("words"))
-    used = sample.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").count()
-    wording = examples.select(F.explode("words").alias("word")).where(F.length("word") > 1).distinct()
-    limit = COMMON * sample.count()
-    telling = tuple(sorted(r["word"] for r in wording.join(used, "word", "left").where(
-        F.coalesce("count", F.lit(0)) <= limit).collect()))
+    wording = {r["gram"] for r in examples.select(F.explode(_grams(F.col("words"))).alias("gram")).distinct().collect()}
+    telling = tuple(sorted(w for w in wording if " " not in w and len(w) > 1 and w not in FUNCTION_WORDS))
+    pairs = tuple(sorted(g for g in wording if " " in g and not set(telling).isdisjoint(g.split())))
     plain = paragraphs(sample, "text", "key").withColumn("grams", _grams(_words(F.col("text"))))
-    # Few paragraphs have a telling word; only those are compared with the notices.
-    close = F.when(F.size(_telling(F.col("grams"), telling)) > 0, F.greatest(
+    # Only the few paragraphs that may be notices are compared with them.
+    close = F.when(_may_be_notice(F.col("grams"), telling, pairs), F.greatest(
         *[_shared(F.col("grams"), F.lit(name)) for name in NOTICES]) >= LEAST_SHARED).otherwise(False)
     plain = keep(plain.where(~close).select(F.lit(NONE).alias("family"), "grams", (
         F.xxhash64("text") % 2 == 0).alias("learned")), "ordinary-paragraphs")
@@ -183,9 +192,9 @@ def learn_notices(documents: DataFrame, text: str = "text", key: str = "doc_id",
                                regParam=1e-4, maxIter=30)
     fitted = Pipeline(stages=[indexer, HashingTF(numFeatures=FEATURES, binary=True, inputCol="known",
                                                  outputCol="features"), model]).fit(learned.withColumn("weight", weight))
-    found = NoticeModel(PipelineModel(fitted.stages[1:]), tuple(fitted.stages[0].labels), telling, LEAST_PROBABILITY)
+    found = NoticeModel(PipelineModel(fitted.stages[1:]), tuple(fitted.stages[0].labels), telling, pairs, LEAST_PROBABILITY)
     highest = found.best(plain.where(~F.col("learned"))).agg(F.max("probability")).first()[0]
-    return NoticeModel(found.stages, found.classes, telling, min(0.95, max(LEAST_PROBABILITY, highest or 0.0)))
+    return NoticeModel(found.stages, found.classes, telling, pairs, min(0.95, max(LEAST_PROBABILITY, highest or 0.0)))
 
 
 def find_notices(documents: DataFrame, model: NoticeModel, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -195,8 +204,9 @@ def find_notices(documents: DataFrame, model: NoticeModel, text: str = "text", k
     known notice if that is shorter, they have in common. Null and empty texts
     have no notices. Repeated rows each give theirs.
     """
-    rows = paragraphs(_with_telling_words(documents, model.telling, text), text, key).withColumn("grams", _grams(_words(F.col("text"))))
-    likely = model.best(rows).where(F.col("probability") > model.least)
+    lines = paragraphs(_with_telling_words(documents, model.telling, text), text, key)
+    grams = _with_telling_words(lines, model.telling, "text").withColumn("grams", _grams(_words(F.col("text"))))
+    likely = model.best(grams.where(_may_be_notice(F.col("grams"), model.telling, model.pairs))).where(F.col("probability") > model.least)
     confirmed = likely.withColumn("shared", _shared(F.col("grams"), F.col("family")))
     return confirmed.where(F.col("shared") >= LEAST_SHARED).select(
         F.col("key").alias(key), "paragraph", "family", "probability", "shared", F.col("text").alias("notice"))

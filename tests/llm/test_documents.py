@@ -197,3 +197,11 @@ def test_licence_notices_are_told_from_prose(spark):
     docs = documents(spark, [*texts, *ODD, *[prose(rng, "bb", 9) for _ in range(300)]])
     found = licenses.find_notices(docs, licenses.learn_notices(docs)).collect()
     assert {r.doc_id: (r.family, r.notice) for r in found} == notice and {r.paragraph for r in found} == {1}
+
+
+def test_a_licence_notice_in_a_third_of_the_documents_is_found(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, "aa", 20) + ("\nReleased under the MIT License." if i % 3 == 0 else "\nHe came mit der Bahn.") for i in range(300)]
+    docs = documents(spark, texts)
+    found = licenses.find_notices(docs, licenses.learn_notices(docs)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(i, "mit") for i in range(0, 300, 3)]
