@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.tables import keep
 
 FEATURES = 1 << 14
-SAMPLE_ROWS = 5000
+SAMPLE_PER_DOMAIN = 2000
 SMOOTHING = 0.7
 MAX_STEPS = 20
 TOLERANCE = 1e-4
@@ -55,25 +55,29 @@ class DomainModel:
 
 
 def learn_domains(documents: DataFrame, text: str = "text", domain: str = "lang",
-                  sample_rows: int = SAMPLE_ROWS) -> DomainModel:
+                  sample_per_domain: int = SAMPLE_PER_DOMAIN) -> DomainModel:
     """Logistic regression on word frequencies, learned from documents with a known ``domain``.
 
-    Learns from a random sample of about ``sample_rows`` labelled documents.
-    With fewer than two domains there is nothing to tell apart.
+    Knows every domain that any labelled document has. Learns from about
+    ``sample_per_domain`` random documents of each, or all if it has fewer,
+    weighted so that each domain counts as much as in the whole table. With
+    fewer than two domains there is nothing to tell apart.
     """
     labelled = documents.select(F.col(text).alias("text"), F.col(domain).cast("string").alias("domain")).dropna()
-    rows = labelled.select("domain").count()
-    sample = labelled.sample(min(1.0, sample_rows / max(rows, 1)), seed=1) if rows > sample_rows else labelled
-    sample = keep(sample.select("domain", _words(F.col("text")).alias("words")), "domain-sample")
-    names = tuple(r["domain"] for r in sample.select("domain").distinct().orderBy("domain").collect())
+    rows = {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
+    names = tuple(sorted(rows))
     if len(names) < 2:
         return DomainModel(None, names)
+    shares = {d: min(1.0, sample_per_domain / n) for d, n in rows.items()}
+    weight = F.element_at(F.create_map(*[F.lit(x) for d in names for x in (d, 1 / shares[d])]), F.col("domain"))
+    sample = keep(labelled.sampleBy("domain", shares, seed=1).select(
+        "domain", weight.alias("weight"), _words(F.col("text")).alias("words")), "domain-sample")
     counts = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="counts")
-    shares = Normalizer(p=1.0, inputCol="counts", outputCol="shares")
+    frequencies = Normalizer(p=1.0, inputCol="counts", outputCol="shares")
     indexer = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc")
-    model = LogisticRegression(featuresCol="shares", labelCol="label", family="multinomial", maxIter=25,
-                               regParam=1e-4)
-    fitted = Pipeline(stages=[indexer, counts, shares, model]).fit(sample)
+    model = LogisticRegression(featuresCol="shares", labelCol="label", weightCol="weight", family="multinomial",
+                               maxIter=25, regParam=1e-4)
+    fitted = Pipeline(stages=[indexer, counts, frequencies, model]).fit(sample)
     return DomainModel(PipelineModel(fitted.stages[1:]), names)
 
 
@@ -125,15 +129,18 @@ def fit_rates(scored: DataFrame, domains: tuple[str, ...], targets: dict[str, fl
 
 def with_rates(documents: DataFrame, labelled: DataFrame | None = None, text: str = "text", key: str = "doc_id",
                domain: str = "lang", targets: dict[str, float] | None = None,
-               sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+               sample_per_domain: int = SAMPLE_PER_DOMAIN) -> DataFrame:
     """(document, tokens, domains, rate, copies) for every row of ``documents``.
 
     ``document`` is a struct of all its columns, ``domains`` a map of
     probabilities, ``tokens`` its words. ``copies`` is how often to use it: the
     rate rounded up or down by a hash of its key, so that totals come out as
-    expected. Documents without words have rate 1 at most and no effect.
+    expected. Documents without words have rate 1 at most and no effect. A
+    target for a domain that no labelled document has is an error.
     """
-    model = learn_domains(documents if labelled is None else labelled, text, domain, sample_rows)
+    model = learn_domains(documents if labelled is None else labelled, text, domain, sample_per_domain)
+    if unknown := sorted(set(targets or {}) - set(model.domains)):
+        raise ValueError(f"targets for domains that no labelled document has: {', '.join(unknown)}")
     rows = documents.select(F.struct("*").alias("document"), _words(F.col(text)).alias("words"))
     scored = keep(model.probabilities(rows.withColumn("tokens", F.size("words").cast("long"))).select(
         "document", "tokens", "domains"), "domain-probabilities")

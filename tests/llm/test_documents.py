@@ -130,6 +130,17 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_a_rare_domain_keeps_its_tokens_in_a_sample(spark):
+    rng = random.Random(9)
+    langs = ["aa"] * 3000 + ["bb"] * 2
+    docs = documents(spark, [prose(rng, x, 40) for x in langs], langs)
+    rated = mixing.with_rates(docs, targets={"aa": 120_000.0, "bb": 160.0}, sample_per_domain=100)
+    rare = rated.where("document.lang = 'bb'").collect()
+    assert len(rare) == 2 and all(r.domains["bb"] > 0.9 and 1.8 < r.rate < 2.2 for r in rare)
+    with pytest.raises(ValueError, match="cc"):
+        mixing.with_rates(docs, targets={"aa": 1.0, "cc": 1.0})
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(4)
     good = [prose(rng, "aa", 60) for _ in range(60)]
