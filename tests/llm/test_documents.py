@@ -185,6 +185,20 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert all(got[9 + i].near_edited == 1 and got[9 + i].fingerprint for i in range(len(ODD)))
 
 
+def test_fingerprints_show_small_edits_moves_and_repeats(spark):
+    rng = random.Random(10)
+    words = [f"w{rng.randrange(5000)}" for _ in range(6000)]
+    new = [f"n{i}" for i in range(1000)]
+    passage = words[:20] * 15
+    signs = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(2000))
+    pairs = [(words, words[:3000] + new[:50] + words[3050:]), (words, words[3000:] + words[:3000]), (passage, passage[:225] + new[:75]),
+             ([signs], [signs[:1500] + signs[:500][::-1]]), (["three", "short", "wordings"], ["three", "short", "wonders"])]
+    rows = [(i, " ".join(a), " ".join(b), None) for i, (a, b) in enumerate(pairs)]
+    got = syncmers.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string"))
+    near = [r.near_edited for r in got.orderBy("doc_id").collect()]
+    assert 0.98 < near[0] < 1 and near[1] < 0.6 and all(0.65 < x < 0.85 for x in near[2:4]) and 0.4 < near[4] < 1, near
+
+
 def test_secret_index_loses_no_match(spark):
     rng = random.Random(6)
     parts = ["password", "PassWd", "token", "api_key", "apikey", "SECRET", " = ", ":", '"', "abc123xyz", "é ", "ab", "AKIA", "A1B2C3D4E5F6G7H8",
