@@ -139,7 +139,7 @@ class NoticeModel:
 
 
 def _shared(grams: Column, families: Column) -> Column:
-    """The largest share of n-grams in common with one of the family's notices, of the longer of the two."""
+    """The largest share of n-grams in common with one of the family's notices, of the shorter of the two."""
     count = lambda a: F.size(F.array_distinct(a))
     known = F.array(*[F.struct(F.lit(name).alias("family"), _grams(_words(F.lit(notice))).alias("grams"))
                       for name, notices in NOTICES.items() for notice in notices])
@@ -205,8 +205,11 @@ def find_notices(documents: DataFrame, model: NoticeModel, text: str = "text", k
     have no notices. Repeated rows each give theirs.
     """
     lines = paragraphs(_with_telling_words(documents, model.telling, text), text, key)
-    grams = _with_telling_words(lines, model.telling, "text").withColumn("grams", _grams(_words(F.col("text"))))
-    likely = model.best(grams.where(_may_be_notice(F.col("grams"), model.telling, model.pairs))).where(F.col("probability") > model.least)
+    # Exploding a list of one element works the n-grams out once: filters on them stay above it.
+    grams = _with_telling_words(lines, model.telling, "text").withColumn("grams", F.explode(F.array(_grams(_words(F.col("text"))))))
+    # The few candidates and their scores are written, so no filter repeats the classifier.
+    candidates = keep(grams.where(_may_be_notice(F.col("grams"), model.telling, model.pairs)), "licence-candidates")
+    likely = keep(model.best(candidates), "licence-scores").where(F.col("probability") > model.least)
     confirmed = likely.withColumn("shared", _shared(F.col("grams"), F.col("family")))
     return confirmed.where(F.col("shared") >= LEAST_SHARED).select(
         F.col("key").alias(key), "paragraph", "family", "probability", "shared", F.col("text").alias("notice"))
