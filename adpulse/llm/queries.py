@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import (
-    decontamination, language_id, licenses, mixing, quality, secrets, simhash, token_files)
+    decontamination, importance_resampling, language_id, licenses, mixing, packing, quality, secrets, simhash, token_files)
 from adpulse.llm.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -86,3 +86,14 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     documents = read_table(spark, data_dir, "documents")
     return licenses.find_notices(documents, licenses.learn_notices(documents))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document is like the benchmark, and which tenth of the longer ones is drawn for that."""
+    return importance_resampling.importance_ranks(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The place of every document's tokens in as few training sequences as best fit finds."""
+    return packing.packed(read_table(spark, data_dir, "documents"), vocabulary or vocabulary_path())
