@@ -51,6 +51,18 @@ def geohash(lat: Column, lon: Column, precision: int = 12) -> Column:
     return F.when(valid, cell)
 
 
+def cell_centre(cell: Column) -> tuple[Column, Column]:
+    """(latitude, longitude) of the centre of a 12-character geohash cell."""
+    pairs = F.conv(F.translate(cell, GEOHASH_ALPHABET, _CONV_DIGITS), 32, 4)
+
+    def centre(bits: str, lo: float, hi: float) -> Column:
+        index = F.conv(F.translate(pairs, "0123", bits), 2, 10).cast("double")
+        return (index + 0.5) * ((hi - lo) / _CELLS) + lo
+
+    # A pair of bits has the longitude's first.
+    return centre("0101", -90.0, 90.0), centre("0011", -180.0, 180.0)
+
+
 def add_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geohash",
                 precision: int = 12) -> DataFrame:
     """Add column ``out`` holding the geohash of double expressions (lat, lon).

@@ -38,6 +38,11 @@ def kpi_report(log: DataFrame, keys: list[str | Column], rules: str = "exclusive
     return slim.groupBy(*key_names).agg(*kpi_sum_columns(measures))
 
 
+def merged_reports(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """One report over the events of two, each with the columns of ``kpi_report``."""
+    return stored.unionByName(new).groupBy(*keys).agg(*kpi_sum_columns())
+
+
 def device_name(code: Column | str = "devicetype") -> Column:
     """Device class label: 1 phone, 2 tablet, anything else other."""
     code = F.col(code) if isinstance(code, str) else code

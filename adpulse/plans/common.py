@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators.geo import business_dictionary
 from adpulse.sources.dictionaries import app_dictionary_csv, app_dictionary_tsv, stopword_set
-from adpulse.sources.sinks import write_jdbc, write_json_lines, write_parquet
-from adpulse.sources.tables import read_ad_log, read_table
-from adpulse.session import jdbc_url, new_output_path
+from adpulse.sources.sinks import append_jdbc, write_jdbc, write_json_lines, write_parquet
+from adpulse.sources.stores import Store, files_key
+from adpulse.sources.tables import path_exists, read_ad_log, read_table
+from adpulse.session import jdbc_url, new_output_path, output_root, table_path
 
 
 def ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,33 @@ def stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geohash -> business district dictionary built from the log and stored replies."""
-    built = business_dictionary(ad_log(spark, data_dir), read_table(spark, data_dir, "geocoder_responses"))
-    return materialise(spark, built, "district_dictionary")
+    """The stored geohash -> business district dictionary, built from the log and stored replies if there is none."""
+    return district_store(spark, data_dir).built("districts", lambda: build_districts(spark, data_dir))
+
+
+def build_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return business_dictionary(ad_log(spark, data_dir), read_table(spark, data_dir, "geocoder_responses"))
+
+
+def district_store(spark: SparkSession, data_dir: str) -> Store:
+    """The store of the dictionary that belongs to the present files of the log and the replies."""
+    return table_store(spark, data_dir, "districts", "ad_log", "geocoder_responses")
+
+
+def table_store(spark: SparkSession, data_dir: str, name: str, *tables: str) -> Store:
+    """The store ``name`` for outputs made from the present files of ``tables``, under the job outputs."""
+    return Store(spark, f"{output_root(spark)}/stores/{name}-{tables_key(spark, data_dir, *tables)}")
+
+
+def tables_key(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A text that stands for the present files of tables, such as those of a new day."""
+    return files_key(spark, *[table_path(data_dir, t) for t in tables])
+
+
+def job_store(spark: SparkSession, data_dir: str, folder: str | None, name: str) -> Store:
+    """The store in ``folder``; by default one for outputs made from the log and its side tables."""
+    return Store(spark, folder) if folder else table_store(
+        spark, data_dir, name, "ad_log", "geocoder_responses", "app_dict_csv", "stopwords")
 
 
 def tag_side_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -63,7 +88,12 @@ def store_report(spark: SparkSession, df: DataFrame, table: str, mode: str = "ov
 def publish_new(spark: SparkSession, df: DataFrame, name: str, json_path: str | None, table: str | None) -> None:
     """Write a report as JSON lines and as a relational table, neither of which may exist.
 
-    Targets that the caller doesn't name get a new name after ``name``.
+    Targets that the caller doesn't name get a new name after ``name``. If
+    one exists, the other isn't made either.
     """
-    write_json_lines(df, json_path or new_output_path(spark, f"{name}_json"))
-    write_jdbc(df, jdbc_url(spark), table or f"{name.upper()}_{uuid.uuid4().hex[:12].upper()}", "errorifexists")
+    url, table = jdbc_url(spark), table or f"{name.upper()}_{uuid.uuid4().hex[:12].upper()}"
+    path = json_path or new_output_path(spark, f"{name}_json")
+    if not path_exists(spark, path):
+        write_jdbc(df.limit(0), url, table, "errorifexists")
+    write_json_lines(df, path)
+    append_jdbc(df, url, table)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import dictionaries as ops
+from adpulse.operators.renames import resolve_app_name_at_time
 from adpulse.plans.common import ad_log, report_dictionary, tagging_dictionary
 from adpulse.session import output_root
 from adpulse.sources.dictionaries import app_name_conflicts as conflicts
@@ -44,3 +45,9 @@ def event_app_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """App ids events need named that the report dictionary lacks."""
     return ops.unknown_app_ids(ad_log(spark, data_dir), report_dictionary(spark, data_dir))
+
+
+def event_app_names_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its app's name as it was when the event happened."""
+    named = resolve_app_name_at_time(ad_log(spark, data_dir), report_dictionary(spark, data_dir))
+    return named.select("sessionid", "appid", "requestdate", "resolved_name")

@@ -11,10 +11,10 @@ from adpulse.operators.clicks import effective
 from adpulse.operators.components import connected_components
 from adpulse.operators.kpi import kpi_report_via
 from adpulse.operators.profiles import tag_audience_sizes as audience_sizes
-from adpulse.plans.common import ad_log, materialise, publish_new, tag_side_inputs
+from adpulse.plans.common import ad_log, job_store, materialise, publish_new, tables_key, tag_side_inputs
 from adpulse.plans.ingest import ingest_ad_log
 from adpulse.session import output_root
-from adpulse.sources.sinks import write_profile_text, write_table_version
+from adpulse.sources.sinks import write_profile_text
 
 
 def event_all_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +88,15 @@ def person_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience_sizes(profiles, key="person_key", out="persons")
 
 
-def incremental_identity_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored person assignments updated with a new day's ingested raw events,
-    written as a new assignment version."""
-    stored = id_components(spark, data_dir)
-    new_edges = ops.identity_edges(ingest_ad_log(spark, data_dir))
-    updated = ops.update_components(stored, new_edges)
-    path = write_table_version(updated, f"{output_root(spark)}/id_assignments_versions")
-    return spark.read.parquet(path)
+def incremental_identity_update(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The person assignments stored in the folder ``store`` updated with a new day's
+    ingested raw events, as a new version.
+
+    Only the first run on a store resolves persons from the log.
+    """
+    return job_store(spark, data_dir, store, "persons").updated(
+        "persons", tables_key(spark, data_dir, "raw_log"), lambda: id_components(spark, data_dir),
+        lambda stored: ops.update_components(stored, ops.identity_edges(ingest_ad_log(spark, data_dir))))
 
 
 def _trusted_persons(spark: SparkSession, log: DataFrame, hubs: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adpulse.functions.ids import primary_user_id
 from adpulse.operators import profiles as ops
 from adpulse.operators import tags
-from adpulse.plans.common import ad_log, materialise, stopwords, tag_side_inputs, tagging_dictionary
+from adpulse.plans.common import (ad_log, districts, job_store, materialise, stopwords, tables_key, tag_side_inputs,
+                                  tagging_dictionary)
 from adpulse.plans.ingest import ingest_ad_log
 from adpulse.session import new_output_path, output_root
 from adpulse.sources.sinks import read_profile_text, write_profile_text, write_table_version
@@ -77,15 +78,21 @@ def custom_tagger_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.profiles_with_taggers(ad_log(spark, data_dir), app_dict, [clicks])
 
 
-def merge_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored profiles plus a new day's ingested raw events, written as a new store version."""
-    app_dict, words, business = tag_side_inputs(spark, data_dir)
-    stored = build_user_profiles(spark, data_dir)
-    new_events = ingest_ad_log(spark, data_dir)
-    new_profiles = ops.user_tag_profiles(new_events, app_dict, words, business)
-    merged = ops.merge_profiles(stored, new_profiles)
-    path = write_table_version(merged, f"{output_root(spark)}/profile_store")
-    return spark.read.parquet(path)
+def merge_daily_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The profiles stored in the folder ``store`` plus a new day's ingested raw events, as a new version.
+
+    Only the first run on a store builds profiles, and the districts that go
+    into them, from the log.
+    """
+    place = job_store(spark, data_dir, store, "profiles")
+
+    def merged(stored: DataFrame) -> DataFrame:
+        places = place.built("districts", lambda: districts(spark, data_dir))
+        new = ops.user_tag_profiles(ingest_ad_log(spark, data_dir), tagging_dictionary(spark, data_dir),
+                                    stopwords(spark, data_dir), places)
+        return ops.merge_profiles(stored, new)
+
+    return place.updated("profiles", tables_key(spark, data_dir, "raw_log"), lambda: build_user_profiles(spark, data_dir), merged)
 
 
 def click_app_profiles(spark: SparkSession, data_dir: str, tagger: tags.Tagger | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from adpulse.plans import identity_sql as xq
 from adpulse.plans import ingest_sql as iq
 from adpulse.plans import profiles_sql as pq
 from adpulse.plans import quality_sql as qq
+from adpulse.plans import renames_sql as nq
 from adpulse.plans import reports_sql as rq
 
 
@@ -30,6 +31,7 @@ def oracle_queries() -> dict[str, str]:
         "region_counts_db_append": rq.REGION_COUNTS_SQL,
         "stream_kpi_by_region": rq.KPI_BY_REGION_SQL,
         "event_app_names": rq.EVENT_APP_NAMES_SQL,
+        "event_app_names_at_time": nq.EVENT_APP_NAMES_AT_TIME_SQL,
         "unknown_app_ids": rq.UNKNOWN_APP_IDS_SQL,
         "app_dictionary_tsv": dq.APP_DICTIONARY_TSV_SQL,
         "app_dictionary_csv": dq.APP_DICTIONARY_CSV_SQL,

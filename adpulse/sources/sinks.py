@@ -30,12 +30,11 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 def ensure_jdbc_table(spark: SparkSession, df: DataFrame, url: str, table: str,
                       properties: dict | None = None) -> None:
-    """Create an empty table with ``df``'s columns unless it already exists."""
-    props = dict(properties or {})
-    try:
-        spark.read.jdbc(url=url, table=table, properties=props).limit(0).collect()
-    except Exception:
-        df.limit(0).write.jdbc(url=url, table=table, mode="errorifexists", properties=props)
+    """Create an empty table with ``df``'s columns unless it already exists.
+
+    Other failures, such as a refused login, reach the caller.
+    """
+    df.limit(0).write.jdbc(url=url, table=table, mode="ignore", properties=dict(properties or {}))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
