@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from adpulse.operators.clicks import effective
 from adpulse.operators.components import connected_components
 from adpulse.operators.kpi import kpi_report_via
 from adpulse.operators.profiles import tag_audience_sizes as audience_sizes
+from adpulse.operators.withdrawal import persons_without, without_ids
 from adpulse.plans.common import ad_log, job_store, materialise, publish_new, tables_key, tag_side_inputs
 from adpulse.plans.ingest import ingest_ad_log
-from adpulse.session import output_root
-from adpulse.sources.sinks import write_profile_text
+from adpulse.plans.profiles import build_user_profiles
+from adpulse.session import new_output_path, output_root, table_path
+from adpulse.sources.sinks import write_parquet, write_profile_text
 
 
 def event_all_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +128,26 @@ def advertiser_reach_frequency(spark: SparkSession, data_dir: str, json_path: st
     report = materialise(spark, ops.advertiser_frequencies(shown, _trusted_persons(spark, log, hubs)), "advertiser_reach")
     publish_new(spark, report, "advertiser_reach", json_path, table)
     return report
+
+
+def withdraw_device_ids(spark: SparkSession, data_dir: str, withdrawn: DataFrame, store: str | None = None) -> DataFrame:
+    """Erase the device IDs in ``withdrawn`` (id) and return the person of every remaining one.
+
+    The log, profiles and persons live in the folder ``store``; only its first
+    run builds profiles and persons. All three get a new version at once: the
+    log without the IDs, profiles without theirs, and persons resolved anew
+    where they held one. IDs that are gone already change nothing.
+    """
+    place = job_store(spark, data_dir, store, "withdrawals")
+    if not place.latest():
+        place.publish("first build", {"persons": id_components(spark, data_dir), "profiles": build_user_profiles(spark, data_dir)},
+                      tables={"log": table_path(data_dir, "ad_log")})
+    listed, persons = materialise(spark, withdrawn.select("id").distinct(), "withdrawn_ids"), place.read("persons")
+    if not persons.join(listed, "id", "left_semi").isEmpty():
+        path = new_output_path(spark, "log_without_ids")
+        write_parquet(without_ids(place.read("log"), listed), path)
+        place.publish(f"withdrawal {uuid.uuid4().hex}", {
+            "persons": persons_without(persons, listed, spark.read.parquet(path)),
+            "profiles": place.read("profiles").join(listed.withColumnRenamed("id", "user_key"), "user_key", "left_anti"),
+        }, tables={"log": path})
+    return place.read("persons")

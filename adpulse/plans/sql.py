@@ -38,6 +38,7 @@ def oracle_queries() -> dict[str, str]:
         "app_name_conflicts": dq.APP_NAME_CONFLICTS_SQL,
         "publish_app_names": dq.PUBLISH_APP_NAMES_SQL,
         "ingest_ad_log": iq.INGEST_AD_LOG_SQL,
+        "stream_ingest_log": iq.INGEST_AD_LOG_SQL,
         "rejected_log_lines": iq.REJECTED_LOG_LINES_SQL,
         "ingest_field_quality": iq.INGEST_FIELD_QUALITY_SQL,
         "raw_to_region_kpis": iq.RAW_TO_REGION_KPIS_SQL,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.plans.common import tag_side_inputs
 from adpulse.schema import KPI_COLUMNS
 from adpulse.session import checkpoint_dir, output_root
-from adpulse.streaming import jobs
+from adpulse.streaming import clicks, ingest, jobs
 
 
 def _locations(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -51,3 +51,18 @@ def stream_id_components(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, target = _locations(spark, "id_components")
     jobs.run_component_stream(_log_stream(spark, data_dir), checkpoint, target)
     return jobs.current_components(spark, target).select("id", "person_key")
+
+
+def stream_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed log, ingested as raw lines stream in; short lines go to a quarantine beside it."""
+    checkpoint, target = _locations(spark, "ingest")
+    lines = ingest.read_line_table_stream(spark, f"{data_dir.rstrip('/')}/raw_log.parque[t]")
+    ingest.start_ingest(lines, checkpoint, target).awaitTermination()
+    return ingest.ingested_log(spark, target)
+
+
+def stream_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click with the last impression before it in its session, matched as log rows stream in."""
+    checkpoint, target = _locations(spark, "clicks")
+    clicks.start_click_attribution(_log_stream(spark, data_dir), checkpoint, target).awaitTermination()
+    return clicks.attributed_clicks(spark, target)

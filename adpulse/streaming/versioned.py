@@ -103,3 +103,33 @@ def current_rows(spark: SparkSession, root: str, keys: list[str], before: int |
     rows = snapshot.withColumn(VERSION_COLUMN, F.lit(base)).unionByName(later)
     return rows.groupBy(*keys).agg(*[
         F.max_by(c, VERSION_COLUMN).alias(c) for c in snapshot.columns if c not in keys])
+
+
+def outputs_sink(spark: SparkSession, root: str, schemas: dict[str, str],
+                 make: Callable[[DataFrame, int], dict[str, DataFrame]]):
+    """A ``foreachBatch`` function that writes several outputs of each batch.
+
+    ``make`` gives them for a batch and its number. One commit entry follows
+    them all, so they become visible together; a replayed batch overwrites its
+    own rows only. Each output starts as an empty table of its schema.
+    """
+    for name, schema in schemas.items():
+        initialise(spark, f"{root.rstrip('/')}/{name}", schema)
+    initialise(spark, root, "version int")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        for name, rows in make(batch, batch_id).items():
+            rows.write.mode("overwrite").parquet(version_path(f"{root.rstrip('/')}/{name}", batch_id))
+        write_version(spark.createDataFrame([], "version int"), root, batch_id)
+    return sink
+
+
+def output_rows(spark: SparkSession, root: str, name: str, before: int | None = None) -> DataFrame:
+    """One output's rows of all committed batches (optionally those before ``before``), with their ``batch``."""
+    rows = spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    return rows.where(F.col(VERSION_COLUMN) <= _newest(spark, root, before))
+
+
+def output_version(spark: SparkSession, root: str, name: str, before: int) -> DataFrame:
+    """One output as the newest committed batch before ``before`` wrote it."""
+    return spark.read.parquet(version_path(f"{root.rstrip('/')}/{name}", _newest(spark, root, before)))
