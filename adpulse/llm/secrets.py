@@ -13,6 +13,7 @@ Only Spark's own functions touch the texts.
 from __future__ import annotations
 
 import re._parser as regex_parser
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,8 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 GAP = "\0"
+#: Matches whose places are summed up together.
+BLOCK = 256
 
 
 def _literals(items) -> set[str]:
@@ -94,23 +97,43 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str
     return whole.groupBy("key").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is named."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
-    """Matches of a rule whose value is long enough, from left to right, in code points."""
+    """Matches of a rule whose value is long enough, from left to right, in code points.
+
+    A match starts after all text before it. These running sums are taken within
+    blocks of ``BLOCK`` matches and over the blocks: adding to a list copies it,
+    so one list of all matches would take time with the square of their number.
+    """
     between = F.transform(F.split(text, rule.pattern, -1), lambda x: F.length(x))
     values = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     sizes = F.zip_with(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), values, lambda whole, value: F.struct(
         F.length(whole).alias("whole"), F.length(value).alias("value")))
     steps = F.zip_with(between, sizes, lambda gap, size: F.struct(gap.alias("gap"), size.alias("size")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
+    after = lambda at, step: at + step["gap"] + F.coalesce(step["size"]["whole"], F.lit(0))
 
     def add(done: Column, step: Column) -> Column:
-        begin = done["at"] + step["gap"]
-        end = begin + F.coalesce(step["size"]["whole"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        end = after(done["at"], step)
+        span = F.struct((done["at"] + step["gap"]).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         return F.struct(end.alias("at"), F.when(step["size"]["value"] >= rule.least, F.concat(
             done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
 
-    return F.aggregate(steps, start, add, lambda done: done["found"])
+    def begin(starts: Column, block: Column) -> Column:
+        return F.concat(starts, F.array(F.aggregate(block, F.element_at(starts, -1), after)))
+
+    def spans(blocks: Column) -> Column:
+        found = lambda block, at: F.aggregate(
+            block, F.struct(at.alias("at"), F.array().cast(SPANS).alias("found")), add, lambda done: done["found"])
+        starts = F.aggregate(blocks, F.array(F.lit(0)).cast("array<int>"), begin)
+        # One more start than blocks: the end of the text.
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), found))
+
+    return _let(_let(steps, lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda at: F.slice(all_, at, F.lit(BLOCK)))), spans)
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",

@@ -210,6 +210,9 @@ def test_secret_index_loses_no_match(spark):
         for rank, rule in enumerate(secrets.RULES):
             want += [(m.start(), rank, m.end()) for m in re.finditer(rule.pattern, text or "", re.ASCII) if len(m[rule.group]) >= rule.least]
         assert [(s.start, s.rank, s.end) for s in found[i]] == sorted(want), text
+    many = "é token=abcdefgh\n" * 40_000
+    spans = secrets.find_secrets(documents(spark, [many])).first().spans
+    assert [(s.start, s.end) for s in spans] == [(i + 2, i + 16) for i in range(0, 40_000 * 17, 17)]
     assert secrets.trigram_query("(abc|xyzw)+[0-9]") == {frozenset({"abc"}), frozenset({"xyz", "yzw"})}
     assert secrets.find_secrets(documents(spark, texts).limit(0)).count() == 0
 
