@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ids import primary_user_id
 from adpulse.operators import profiles as ops
-from adpulse.operators import tags
+from adpulse.operators import similar, tags
 from adpulse.plans.common import (ad_log, districts, job_store, materialise, stopwords, tables_key, tag_side_inputs,
                                   tagging_dictionary)
 from adpulse.plans.ingest import ingest_ad_log
@@ -63,6 +63,11 @@ def top_tags_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_tags(build_user_profiles(spark, data_dir), 5)
 
 
+def similar_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The up to ten devices most like each device by their tags, at least half alike, to extend audiences."""
+    return similar.similar_devices(materialise(spark, build_user_profiles(spark, data_dir), "profiles_to_compare"))
+
+
 def user_profile_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per device with a tag -> weight map, written as the export table."""
     maps = ops.profile_maps(build_user_profiles(spark, data_dir))
