@@ -9,7 +9,7 @@ targets as they can be.
 The rates solve a nonnegative least-squares problem by projected gradient steps
 from a rate of 1 for all. A step needs the current total of each domain, one
 aggregate over all documents, and changes a document's rate by its probabilities
-times the domains' relative errors. So a rate follows from the document's own
+times the domains' weighted errors. So a rate follows from the document's own
 probabilities and the few numbers of each step, and no table of rates has to be
 kept between steps.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
@@ -30,7 +31,7 @@ from adpulse.llm.tables import keep
 FEATURES = 1 << 14
 SAMPLE_PER_DOMAIN = 2000
 SMOOTHING = 0.7
-MAX_STEPS = 20
+MAX_STEPS = 50
 TOLERANCE = 1e-4
 HEADROOM = 1.01
 
@@ -93,38 +94,57 @@ def smoothed_targets(totals: dict[str, float], smoothing: float = SMOOTHING) ->
     return {d: scale * powers.get(d, 0.0) for d in totals}
 
 
-def _totals(scored: DataFrame, rate: Column, count: int) -> list[float]:
+def _by_place(rows: DataFrame, *keys: str) -> dict[tuple[int, ...], float]:
+    """Sums of ``tokens`` for each combination of the numbers ``keys``."""
+    sums = rows.groupBy(*keys).agg(F.sum("tokens").alias("total")).collect()
+    return {tuple(r[k] for k in keys): float(r["total"] or 0.0) for r in sums}
+
+
+def _totals(scored: DataFrame, rate: Column, count: int) -> np.ndarray:
     """Expected tokens of each domain at these rates."""
-    if not count:
-        return []
-    sums = scored.agg(*[F.sum(F.col("tokens") * rate * F.col("domains")[i]) for i in range(count)]).first()
-    return [float(x or 0.0) for x in sums]
+    rows = scored.select((F.col("tokens") * rate).alias("used"), F.posexplode("domains").alias("a", "p"))
+    sums = _by_place(rows.select("a", (F.col("used") * F.col("p")).alias("tokens")), "a")
+    return np.array([sums.get((i,), 0.0) for i in range(count)])
+
+
+def _overlaps(scored: DataFrame, count: int) -> np.ndarray:
+    """Tokens that each two domains share: over all documents, the tokens times both probabilities."""
+    rows = scored.select("tokens", "domains", F.posexplode("domains").alias("a", "p")).select(
+        "a", (F.col("tokens") * F.col("p")).alias("part"), F.posexplode("domains").alias("b", "q"))
+    sums = _by_place(rows.select("a", "b", (F.col("part") * F.col("q")).alias("tokens")), "a", "b")
+    return np.array([[sums.get((i, j), 0.0) for j in range(count)] for i in range(count)]).reshape(count, count)
 
 
 def fit_rates(scored: DataFrame, domains: tuple[str, ...], targets: dict[str, float] | None = None,
               max_steps: int = MAX_STEPS, tolerance: float = TOLERANCE) -> Column:
     """Nonnegative rates of documents with ``tokens`` and ``domains``, as an expression on these.
 
-    Minimises the squared errors of the domains' expected tokens, each over
-    the domain's present total m. With documents weighted by their tokens, the
-    step max(0, rate - sum(p * error / m)) then has length 1 over the largest
-    curvature, since each document's probabilities sum to 1: it converges
-    without a search for the step length. A domain that no document belongs to
-    stays empty whatever its target.
+    Minimises the squared errors of the domains' expected tokens, weighted by
+    the inverse of the tokens that domains share. In that measure the steepest
+    step has length 1 and, while no rate would fall below 0, ends at the
+    targets, however much domains overlap. Fitting goes on until every total is
+    within ``tolerance`` of its target, as a share of the larger of target and
+    present total, or until the totals stand still because no rates reach the
+    targets; a fit that still moves after ``max_steps`` is an error. A domain that no document belongs to stays empty
+    whatever its target.
     """
     rate = F.lit(1.0)
-    present = _totals(scored, rate, len(domains))
-    wanted = targets or smoothed_targets(dict(zip(domains, present, strict=True)))
-    goal = [float(wanted.get(d, 0.0)) for d in domains]
-    now = present
+    now = _totals(scored, rate, len(domains))
+    if not now.any():
+        return rate
+    wanted = targets or smoothed_targets(dict(zip(domains, now.tolist(), strict=True)))
+    goal = np.where(now > 0, [float(wanted.get(d, 0.0)) for d in domains], 0.0)
+    weights = np.linalg.pinv(_overlaps(scored, len(domains)), rcond=1e-9, hermitian=True)
+    scale = np.where(now > 0, np.maximum(goal, now), 1.0)
     for _ in range(max_steps):
-        errors = [(n - g) / m if m > 0 else 0.0 for n, g, m in zip(now, goal, present, strict=True)]
-        if max(map(abs, errors), default=0.0) <= tolerance:
-            break
-        step = sum((F.col("domains")[i] * F.lit(e) for i, e in enumerate(errors)), F.lit(0.0))
+        if np.max(np.abs(now - goal) / scale) <= tolerance:
+            return rate
+        step = sum((F.col("domains")[i] * F.lit(float(x)) for i, x in enumerate(weights @ (now - goal))), F.lit(0.0))
         rate = F.greatest(F.lit(0.0), rate - step)
-        now = _totals(scored, rate, len(domains))
-    return rate
+        before, now = now, _totals(scored, rate, len(domains))
+        if np.max(np.abs(now - before) / scale) <= tolerance / 100:
+            return rate
+    raise RuntimeError(f"rates still change after {max_steps} steps")
 
 
 def with_rates(documents: DataFrame, labelled: DataFrame | None = None, text: str = "text", key: str = "doc_id",

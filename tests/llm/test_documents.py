@@ -141,6 +141,24 @@ def test_a_rare_domain_keeps_its_tokens_in_a_sample(spark):
         mixing.with_rates(docs, targets={"aa": 1.0, "cc": 1.0})
 
 
+def used_tokens(scored, rate, count):
+    used = scored.select(*[F.col("tokens") * F.col("domains")[i] * rate for i in range(count)])
+    return [sum(column) for column in zip(*used.collect(), strict=True)]
+
+
+def test_overlapping_domains_meet_their_targets(spark):
+    rows = [(10, [0.4 if i == own else 0.2 for i in range(4)]) for own in range(4) for _ in range(50)]
+    scored = spark.createDataFrame(rows, "tokens long, domains array<double>")
+    for goal in ([800.0, 500.0, 500.0, 500.0], [300.0, 250.0, 250.0, 200.0]):
+        rate = mixing.fit_rates(scored, tuple("abcd"), dict(zip("abcd", goal, strict=True)))
+        assert used_tokens(scored, rate, 4) == pytest.approx(goal, rel=1e-3)
+    # No rates give one domain everything: the nearest totals are found and no rate is negative.
+    rate = mixing.fit_rates(scored, tuple("abcd"), {"a": 2000.0})
+    assert scored.where(rate < 0).isEmpty() and used_tokens(scored, rate, 4)[0] > 500
+    with pytest.raises(RuntimeError, match="after 0 steps"):
+        mixing.fit_rates(scored, tuple("abcd"), {"a": 2000.0}, max_steps=0)
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(4)
     good = [prose(rng, "aa", 60) for _ in range(60)]
