@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.ids import all_user_ids, primary_user_id
 from adpulse.operators import identity as ops
 from adpulse.operators.clicks import effective
+from adpulse.operators.communities import split_oversized
 from adpulse.operators.components import connected_components
 from adpulse.operators.kpi import kpi_report_via
 from adpulse.operators.profiles import tag_audience_sizes as audience_sizes
@@ -115,6 +116,12 @@ def trusted_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trusted_persons(spark, ad_log(spark, data_dir), materialise(spark, hub_ids(spark, data_dir), "hub_ids"))
 
 
+def split_oversized_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person of every device ID, and its group of IDs that occur together within persons of over 100 IDs."""
+    log = ad_log(spark, data_dir)
+    return split_oversized(log, person_labels(log))
+
+
 def advertiser_reach_frequency(spark: SparkSession, data_dir: str, json_path: str | None = None,
                                table: str | None = None) -> DataFrame:
     """How many persons saw each advertiser's ads how often, published as JSON lines and a new table.
