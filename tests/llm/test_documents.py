@@ -217,6 +217,19 @@ def test_fingerprints_show_small_edits_moves_and_repeats(spark):
     assert 0.98 < near[0] < 1 and near[1] < 0.6 and all(0.65 < x < 0.85 for x in near[2:4]) and 0.4 < near[4] < 1, near
 
 
+def test_likeness_of_very_long_texts(spark):
+    rng = random.Random(11)
+    words = [f"w{rng.randrange(50_000)}" for _ in range(500_000)]
+    new = [f"n{i}" for i in range(125_000)]
+    passage = [f"p{i}" for i in range(30)] * 2000
+    pairs = [(words, words[:375_000] + new), (words, words[:9000] + new[:10] + words[9010:]), (words, words[250_000:] + words[:250_000]),
+             (passage, passage[:45_000] + new[:15_000]), (words, new)]
+    rows = [(i, " ".join(a), " ".join(b), None) for i, (a, b) in enumerate(pairs)]
+    got = syncmers.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string"))
+    near = [r.near_edited for r in got.orderBy("doc_id").collect()]
+    assert 0.7 < near[0] < 0.8 and 0.99 < near[1] < 1 and near[2] < 0.6 and 0.65 < near[3] < 0.85 and near[4] < 0.01, near
+
+
 def test_secret_index_loses_no_match(spark):
     rng = random.Random(6)
     parts = ["password", "PassWd", "token", "api_key", "apikey", "SECRET", " = ", ":", '"', "abc123xyz", "é ", "ab", "AKIA", "A1B2C3D4E5F6G7H8",
