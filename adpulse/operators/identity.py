@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.ids import all_user_ids, primary_user_id
 from adpulse.operators.components import connected_components
 from adpulse.operators.tags import identified, with_event_tag_array, without_stop_tags
+from adpulse.sources.tables import keep
 
 
 def with_all_ids(log: DataFrame) -> DataFrame:
@@ -90,17 +91,17 @@ def component_size_distribution(components: DataFrame) -> DataFrame:
 def hub_ids(log: DataFrame, min_partners: int = 100) -> DataFrame:
     """IDs that share rows with at least ``min_partners`` distinct other IDs.
 
-    Pairs are formed only between a row's IDs (at most 15 per row, so at most
-    210 ordered pairs per row) and are deduplicated with partial aggregation.
+    An ID has at most as many partners as its rows carry other IDs in all. Pairs
+    are formed only for IDs with enough of those, which are few.
     """
     rows = with_all_ids(log).select(F.array_distinct("ids").alias("ids"))
-    pairs = rows.select(F.explode("ids").alias("id"), "ids").select(
-        "id", F.explode("ids").alias("other")).where(F.col("id") != F.col("other"))
+    carried = rows.select(F.explode("ids").alias("id"), (F.size("ids") - 1).alias("others"))
+    counts = carried.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.sum("others").alias("others"))
+    frequent = keep(counts.where(F.col("others") >= min_partners).select("id", "rows"), "frequent-ids")
+    near = rows.select(F.explode("ids").alias("id"), "ids").join(frequent, "id", "left_semi")
+    pairs = near.select("id", F.explode("ids").alias("other")).where(F.col("id") != F.col("other"))
     partners = pairs.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("partners"))
-    hubs = partners.where(F.col("partners") >= min_partners)
-    carried = with_all_ids(log).select(F.explode(F.array_distinct("ids")).alias("id"))
-    row_counts = carried.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
-    return hubs.join(row_counts, "id", "inner").select(
+    return partners.where(F.col("partners") >= min_partners).join(frequent, "id").select(
         "id", F.col("partners").cast("bigint"), F.col("rows").cast("bigint"))
 
 

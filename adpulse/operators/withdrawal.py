@@ -15,13 +15,12 @@ from adpulse.sources.tables import keep
 def without_ids(log: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """``log`` with every ID in ``withdrawn`` (id) blanked; all else stays.
 
-    Rows with the same IDs are looked up together, once. The combinations that
-    hold a withdrawn ID are written as a table: one that very many rows share,
-    as with a placeholder, is then split in the join.
+    Only the combinations of IDs that hold a withdrawn one are gathered. They are
+    written as a table: one that very many rows share, as with a placeholder, is
+    then split in the join.
     """
-    marked = log.withColumn("_ids", all_user_ids()).withColumn("_key", F.sha2(F.to_json("_ids"), 256))
-    combinations = marked.where(F.size("_ids") > 0).groupBy("_key").agg(F.first("_ids").alias("_ids"))
-    held = combinations.select("_key", F.explode("_ids").alias("id")).join(withdrawn.select("id").distinct(), "id", "left_semi")
+    marked = log.withColumn("_ids", all_user_ids()).withColumn("_key", F.unhex(F.sha2(F.to_json("_ids"), 256)))
+    held = marked.select("_key", F.explode("_ids").alias("id")).join(withdrawn.select("id").distinct(), "id", "left_semi")
     gone = keep(held.groupBy("_key").agg(F.collect_set("id").alias("_gone")), "withdrawn-combinations")
     blanked = {c: F.when(F.array_contains("_gone", prefixed_id(c, p)), F.lit("")).otherwise(F.col(c)) for c, p in DEVICE_ID_PREFIXES}
     return marked.join(gone, "_key", "left").withColumns(blanked).select(log.columns)

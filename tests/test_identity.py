@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from adpulse.operators import identity
 from adpulse.operators.identity import (connected_components, hub_ids, identity_edges, identity_vertices,
                                         unified_profiles, update_components)
 from adpulse.operators.profiles import user_tag_profiles
@@ -94,6 +95,14 @@ def test_hub_ids(spark):
     assert got == [("MC#02:00:00:00:00:00", 120, 120)]
 
 
+def test_hub_search_pairs_only_frequent_ids(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(identity, "keep", lambda df, name: kept.append(df) or df)
+    rows = [{"mac": "02:00:00:00:00:00", "imei": f"d{i}"} for i in range(12)] + [{"mac": "m", "imei": "often"}] * 10
+    assert [tuple(r) for r in identity.hub_ids(log_frame(spark, rows), 10).collect()] == [("MC#02:00:00:00:00:00", 12, 12)]
+    assert {r.id for r in kept[0].collect()} == {"MC#02:00:00:00:00:00", "MC#m", "IM#often"}
+
+
 def test_partitioning_changes_no_result(spark, data_root):
     from adpulse.operators.kpi import kpi_by_region
     from adpulse.sources.tables import read_ad_log
