@@ -72,6 +72,22 @@ def test_click_probability(spark, scratch_dir):
     assert 0 < with_click_probability(new, PipelineModel.load(f"{scratch_dir}/model")).first().probability < 1
 
 
+def test_rare_values_take_no_more_steps(spark):
+    rows = [(f"app{i}", "pqr"[i % 3], "xy"[i % 2], i % 4, 1 + 10 ** 7 // (i + 1) ** 3, 1 + 10 ** 5 // (i + 1) ** 3 if i % 5 else 0)
+            for i in range(400)]
+    counts = spark.createDataFrame(rows, "appid string, provincename string, ispname string, adspacetype int, "
+                                         "impressions long, clicked long").coalesce(1)
+    spark.sparkContext.setJobGroup("rare values", "click model")
+    try:
+        model = fit_click_model(counts)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("rare values"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    got = [tuple(r) for r in with_click_probability(counts, model).collect()]
+    assert [r[6] for r in got] == pytest.approx(_newton(got), abs=1e-6)
+    assert jobs < 100
+
+
 @pytest.mark.parametrize("clicked", [0, 1])
 def test_equal_outcomes(spark, clicked):
     log = log_frame(spark, [SHOWN | {"sessionid": "s", "appid": a} for a in "ab"] + [CLICKED | {"sessionid": "s"}] * clicked)
