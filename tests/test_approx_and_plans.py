@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ids import primary_user_id
 from adpulse.operators.dictionaries import resolve_app_name
-from adpulse.operators.tags import keyword_tag_counts
+from adpulse.operators.tags import CLIENT_TAGS, keyword_tag_counts
 from adpulse.plans import geo, identity, profiles, quality, reports
 from adpulse.plans.common import ad_log, report_dictionary, stopwords
 
@@ -58,3 +58,9 @@ def test_region_report_reads_only_needed_columns(spark, data_root):
     columns = {c.split(":")[0] for c in schema.split(",")}
     assert columns == {"adorderid", "requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin",
                        "winprice", "adpayment", "provincename", "cityname"}
+
+
+@pytest.mark.parametrize("job", [profiles.build_user_profiles, profiles.event_tags, identity.identity_vertices])
+def test_tags_of_an_event_are_made_once(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(CLIENT_TAGS[-1]) == 1
