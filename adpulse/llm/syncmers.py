@@ -11,12 +11,11 @@ upper and lower case, many of which don't space words, are units by themselves.
 lies before a text counts as the smallest of all units, so the first three k-mers
 that reach into the text are always anchors and short texts have some too.
 
-A fingerprint holds all anchors of a text with their places, repeats included. The
-likeness of two fingerprints is the share of anchors that stay when one is turned
-into the other by the fewest edits, so moved passages count as changed. Long ones
-are compared in runs of anchors, which their hashes delimit: any difference shows, at
-a resolution of about a thousandth of the text, and the time stays in proportion to
-its length.
+A fingerprint holds all anchors of a text with their places, repeats included. Two
+fingerprints are compared by the anchors that both have, first with first, second with
+second where one repeats. Each counts in full if it stands at the same rank among them
+in both texts, and the less the further it moved (Spearman's footrule). So the likeness
+of two texts doesn't depend on their length, and takes no more than sorting their anchors.
 
 Only Spark's own functions touch the texts.
 """
@@ -28,9 +27,10 @@ from pyspark.sql import functions as F
 
 K = 4
 UNIT = r"\p{Lo}\p{M}*|[^\s\p{Lo}]{1,8}"
-#: Runs of anchors, on average, that the longer of two texts is at most compared in.
-RUNS = 2000
 BEFORE_TEXT = -(1 << 63)
+#: Places and ranks take the lower bits of a number, what it is sorted by first the others.
+PLACE_BITS = 31
+PLACE = (1 << PLACE_BITS) - 1
 
 
 def _let(value: Column, body) -> Column:
@@ -62,54 +62,53 @@ def fingerprint_text(found: Column) -> Column:
         F.hex(a["place"]), F.lit(":"), F.lpad(F.hex(a["hash"]), 8, "0")))), " ")
 
 
-def _after_common_start(pair: Column) -> Column:
-    """Two arrays (a, b), reversed, without the elements that both start with."""
-    same = F.zip_with(pair["a"], pair["b"], lambda x, y: x.eqNullSafe(y))
-    def rest(first: Column) -> Column:
-        cut = lambda x: F.reverse(F.when(first > 0, F.slice(x, F.greatest(first, F.lit(1)), F.size(x))).otherwise(F.slice(x, 1, 0)))
-        return F.struct(cut(pair["a"]).alias("a"), cut(pair["b"]).alias("b"))
-    return _let(F.array_position(same, F.lit(False)).cast("int"), rest)
+def _matched(a: Column, b: Column) -> Column:
+    """Where the hashes that both arrays hold stand, as numbers with the place in ``a`` in the upper bits.
 
+    Sorted by hash, text and place, equal hashes of one text are a group, next to that of the other text.
+    """
+    marked = lambda hashes, text: F.transform(hashes, lambda x, i: F.shiftleft(x * 2 + text, PLACE_BITS) + i)
 
-def _edits(a: Column, b: Column) -> Column:
-    """Fewest anchors to insert, remove or replace; each is one character for the comparison."""
-    line = lambda x: F.decode(F.unhex(F.array_join(F.transform(x, lambda h: F.lpad(F.hex(
-        h.bitwiseAND(F.lit(0xFFFFF)) + F.lit(0x10000)), 8, "0")), "")), "UTF-32")
-    return F.when(F.arrays_overlap(a, b), F.levenshtein(line(a), line(b))).otherwise(F.greatest(F.size(a), F.size(b)))
+    def pairs(line: Column) -> Column:
+        group = lambda i: F.shiftright(F.get(line, i), PLACE_BITS)
+        starts = F.filter(F.sequence(F.lit(0), F.size(line) - 1), lambda i: ~group(i).eqNullSafe(group(i - 1)))
 
+        def zipped(at: Column) -> Column:
+            start = lambda g: F.get(at, g)
+            both = F.filter(F.sequence(F.lit(1), F.size(at) - 1), lambda g: F.shiftright(group(start(g - 1)), 1) == F.shiftright(group(start(g)), 1))
+            place = lambda i: F.get(line, i).bitwiseAND(PLACE)
+            return F.flatten(F.transform(both, lambda g: F.transform(
+                F.sequence(F.lit(0), F.least(start(g) - start(g - 1), start(g + 1) - start(g)) - 1),
+                lambda n: F.shiftleft(place(start(g - 1) + n), PLACE_BITS) + place(start(g) + n))))
 
-def _run_pattern(level: int) -> str:
-    """Matches a run of hashes (eight digits and a space each) up to one that ends in ``level`` zero bits.
+        return _let(F.concat(starts, F.array(F.size(line))), zipped)
 
-    Repeated passages may have no such hash, so a run ends after four times its usual length at the latest.
-    """
-    last = ("[0-9A-F]", "[02468ACE]", "[048C]", "[08]")[level % 4] + "0" * (level // 4)
-    some = f"(?:[0-9A-F]{{8}} ){{1,{4 << level}}}"
-    return f"{some}?(?<={last} )|{some}"
+    return F.when(F.arrays_overlap(a, b), _let(F.sort_array(F.concat(marked(a, 0), marked(b, 1))), pairs)).otherwise(
+        F.array().cast("array<bigint>"))
 
 
-def _runs(hashes: Column, level: Column) -> Column:
-    """Hashes of the runs that a text's anchors form; at level 0 each anchor is one."""
-    line = F.array_join(F.transform(hashes, lambda h: F.concat(F.lpad(F.hex(h), 8, "0"), F.lit(" "))), "")
-    pattern = F.get(F.array(*[F.lit(_run_pattern(n)) for n in range(21)]), level)
-    return F.when(level == 0, hashes).otherwise(F.transform(F.regexp_extract_all(line, pattern, F.lit(0)), lambda run: F.xxhash64(run)))
+def _moves(matched: Column) -> Column:
+    """By how many ranks each of the matched hashes moved."""
+    ranked = F.transform(F.sort_array(matched), lambda x, rank: F.shiftleft(x.bitwiseAND(PLACE), PLACE_BITS) + rank)
+    return F.transform(F.sort_array(ranked), lambda x, rank: F.abs(x.bitwiseAND(PLACE) - rank))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of anchors that two texts have in common in the same order, 0 to 1; 1 for equal texts.
-
-    Only what lies between the first and the last difference is aligned, and
-    only if it has an anchor (in long texts: a run of them) in common.
-    """
+    """Share of anchors that two texts have in common, less for those that moved, 0 to 1; 1 for equal texts."""
     hashes = lambda found: F.transform(found, lambda x: x["hash"])
-    level = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(a), F.size(b)) / RUNS))).cast("int")
-    pair = _let(level, lambda n: F.struct(_runs(hashes(a), n).alias("a"), _runs(hashes(b), n).alias("b")))
-
-    def kept(whole: Column) -> Column:
-        middle = _let(_after_common_start(whole), _after_common_start)
-        return 1 - _let(middle, lambda m: _edits(m["a"], m["b"])) / F.greatest(F.size(whole["a"]), F.size(whole["b"]))
 
-    return _let(pair, kept)
+    def kept(pair: Column) -> Column:
+        # What both texts start with stays at its ranks, so only the rest has to be matched.
+        first = F.array_position(F.zip_with(pair["a"], pair["b"], lambda x, y: x.eqNullSafe(y)), False).cast("int")
+        rest = lambda x, start: F.slice(x, start, F.size(x))
+        in_order = lambda start: _let(_moves(_matched(rest(pair["a"], start), rest(pair["b"], start))), lambda moves: _let(
+            start - 1 + F.size(moves), lambda common: F.when(common == 0, 0.0).otherwise(
+                # Ranks in the most different order differ by half the square of their number in all.
+                common - 2 * F.aggregate(moves, F.lit(0).cast("long"), lambda total, x: total + x) / common)))
+        sizes = F.size(pair["a"]), F.size(pair["b"])
+        return _let(first, lambda start: F.when(start == 0, sizes[0]).otherwise(in_order(start))) / F.greatest(*sizes)
+
+    return _let(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), kept)
 
 
 def compare_versions(rows: DataFrame, text: str = "text", edited: str = "edited_text",

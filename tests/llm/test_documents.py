@@ -230,6 +230,32 @@ def test_likeness_of_very_long_texts(spark):
     assert 0.7 < near[0] < 0.8 and 0.99 < near[1] < 1 and near[2] < 0.6 and 0.65 < near[3] < 0.85 and near[4] < 0.01, near
 
 
+def test_likeness_is_the_same_for_short_and_long_texts(spark):
+    rng, rows = random.Random(12), []
+    for size in (1000, 3000, 6000, 40_000):
+        words = [f"w{rng.randrange(5000)}" for _ in range(size)]
+        scattered = [f"n{i}" if i % 40 == 7 else word for i, word in enumerate(words)]
+        rows.append((size, " ".join(words), " ".join(scattered), " ".join(words[size // 10:] + words[:size // 10])))
+    got = syncmers.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string")).collect()
+    assert all(0.88 < r.near_edited < 0.92 and 0.62 < r.near_next < 0.66 for r in got), got
+
+
+def test_likeness_counts_common_anchors_by_how_far_they_moved(spark):
+    def expected(a: list[int], b: list[int]) -> float:
+        numbered = [[(x, line[:i].count(x)) for i, x in enumerate(line)] for line in (a, b)]
+        first, second = ([x for x in line if x in other] for line, other in (numbered, numbered[::-1]))
+        moved = sum(abs(i - second.index(x)) for i, x in enumerate(first))
+        return (len(first) - 2 * moved / max(len(first), 1)) / max(len(a), len(b))
+
+    rng = random.Random(13)
+    pairs = [tuple([rng.randrange(12) * 390_000_000 for _ in range(rng.randint(1, 12))] for _ in "ab") for _ in range(300)]
+    pairs += [(a, a[:rng.randint(1, len(a))] + b) for a, b in pairs[:50]] + [(a, a) for a, _ in pairs[:9]]
+    rows = [tuple([(i, x) for i, x in enumerate(line)] for line in pair) for pair in pairs]
+    anchors = "array<struct<place:int,hash:bigint>>"
+    got = spark.createDataFrame(rows, f"a {anchors}, b {anchors}").select(syncmers.likeness(F.col("a"), F.col("b"))).collect()
+    assert [r[0] for r in got] == pytest.approx([expected(*pair) for pair in pairs])
+
+
 def test_secret_index_loses_no_match(spark):
     rng = random.Random(6)
     parts = ["password", "PassWd", "token", "api_key", "apikey", "SECRET", " = ", ":", '"', "abc123xyz", "é ", "ab", "AKIA", "A1B2C3D4E5F6G7H8",
