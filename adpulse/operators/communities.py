@@ -9,15 +9,13 @@ detection", 2011). So IDs that never occur together cost a group ``APART`` each.
 All IDs look for their best move at the same time. Those moves are made that raise the
 worth even if all of them are made together; the best of all is always among them, so
 the worth grows in each step until no move is left. Then whole groups move in the same
-way, and so on by turns. No group or person is ever gathered in one task.
+way, and so on by turns. No group or person is ever gathered in one task. IDs are
+numbered in their order first, as links are shuffled in every step.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.operators.components import connected_components
@@ -32,11 +30,16 @@ APART = 0.5
 MOVES_AT_ONCE = 1000
 
 
-def _best_moves(links: DataFrame, nodes: DataFrame, step: int) -> DataFrame:
+def _group(name: str, new: bool = False) -> Column:
+    """A group that nodes move to or from: a present one, or the new one of the node ``name``."""
+    return F.struct(F.lit(new).alias("new"), F.col(name).alias("name"))
+
+
+def _best_moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """(id, size, source, target, gain): the move of each node that raises the worth most, if any does.
 
     ``nodes`` are (id, size, group, total), ``total`` the size of the whole group.
-    A node that does best alone gets a new group, named after it and the step.
+    A node that does best alone gets a new group.
     """
     there = nodes.select(F.col("id").alias("b"), F.col("group").alias("target"), F.col("total").alias("room"))
     near = links.join(there, "b").groupBy(F.col("a").alias("id"), "target", "room").agg(F.sum("w").alias("w"))
@@ -47,8 +50,8 @@ def _best_moves(links: DataFrame, nodes: DataFrame, step: int) -> DataFrame:
     leaving = APART * F.col("size") * (F.col("total") - F.col("size")) - F.col("held")
     joins = F.coalesce(F.col("best.gain") > 0, F.lit(False))
     return choices.select(
-        "id", "size", F.col("group").alias("source"),
-        F.when(joins, F.col("best.target")).otherwise(F.concat("id", F.lit(f"/{step}"))).alias("target"),
+        "id", "size", _group("group").alias("source"),
+        F.when(joins, _group("best.target")).otherwise(_group("id", new=True)).alias("target"),
         (leaving + F.when(joins, F.col("best.gain")).otherwise(0)).alias("gain")).where(F.col("gain") > 0)
 
 
@@ -74,21 +77,21 @@ def _joint_moves(moves: DataFrame) -> DataFrame:
 
 
 def _with_totals(nodes: DataFrame) -> DataFrame:
-    """(id, size, group) with the total size of each node's group, written."""
-    return keep(nodes.join(nodes.groupBy("group").agg(F.sum("size").alias("total")), "group").select(
-        "id", "size", "group", "total"), "grouped-nodes")
+    """(id, size, group) with the total size of each node's group, which is named by its smallest node; written."""
+    groups = nodes.groupBy("group").agg(F.sum("size").alias("total"), F.min("id").alias("name"))
+    return keep(nodes.join(groups, "group").select("id", "size", F.col("name").alias("group"), "total"), "grouped-nodes")
 
 
-def _settled(links: DataFrame, nodes: DataFrame, steps: Iterator[int]) -> tuple[DataFrame, bool]:
+def _settled(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, bool]:
     """``nodes`` after all moves that raise the worth, and whether there were any."""
     moved = False
     while True:
-        moves = keep(_best_moves(links, nodes, next(steps)), "node-moves")
+        moves = keep(_best_moves(links, nodes), "node-moves")
         if moves.isEmpty():
             return nodes, moved
         made = keep(_joint_moves(moves), "joint-moves")
         nodes, moved = _with_totals(nodes.join(made, "id", "left").select(
-            "id", "size", F.coalesce("target", "group").alias("group"))), True
+            "id", "size", F.coalesce("target", _group("group")).alias("group"))), True
 
 
 def _between_groups(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -113,14 +116,12 @@ def linked_groups(links: DataFrame) -> DataFrame:
     to b and w positive. No move of one ID and no merger of two groups raises the
     worth of the result, and each group is held together by links inside it.
     """
-    steps = itertools.count(1)
-    nodes = _with_totals(links.select(F.col("a").alias("id")).distinct().select(
-        "id", F.lit(1).cast("long").alias("size"), F.concat("id", F.lit("/0")).alias("group")))
+    alone = lambda ids: ids.select("id", "size", F.col("id").alias("group"))
+    nodes = _with_totals(alone(links.select(F.col("a").alias("id")).distinct().withColumn("size", F.lit(1).cast("long"))))
     while True:
-        nodes, _ = _settled(links, nodes, steps)
+        nodes, _ = _settled(links, nodes)
         groups = nodes.select(F.col("group").alias("id"), F.col("total").alias("size")).distinct()
-        joined, merged = _settled(_between_groups(links, nodes), _with_totals(groups.select(
-            "id", "size", F.concat("id", F.lit(f"/{next(steps)}")).alias("group"))), steps)
+        joined, merged = _settled(_between_groups(links, nodes), _with_totals(alone(groups)))
         if merged:
             names = joined.select(F.col("id").alias("group"), F.col("group").alias("whole"))
             nodes = _with_totals(nodes.join(names, "group").select("id", "size", F.col("whole").alias("group")))
@@ -129,19 +130,21 @@ def linked_groups(links: DataFrame) -> DataFrame:
         if parts.select("group_key").distinct().count() == groups.count():
             return parts
         # Taking unlinked parts of a group apart raises the worth as well.
-        nodes = _with_totals(parts.select("id", F.lit(1).cast("long").alias("size"),
-                                          F.concat("group_key", F.lit(f"/{next(steps)}")).alias("group")))
+        nodes = _with_totals(parts.select("id", F.lit(1).cast("long").alias("size"), F.col("group_key").alias("group")))
 
 
-def shared_rows(log: DataFrame, ids: DataFrame) -> DataFrame:
+def shared_rows(log: DataFrame, ids: DataFrame, name: str = "id") -> DataFrame:
     """(a, b, w): on how many rows two of the ``ids`` (id) occur together, in both directions.
 
-    All IDs of a row must be among ``ids`` or none. Rows with the same IDs are
-    counted before their pairs are formed, of which 15 IDs have at most 210.
+    The column ``name`` of ``ids`` stands for them in the result. Rows with the
+    same IDs are counted before their pairs are formed, of which 15 IDs have at
+    most 210.
     """
-    rows = with_all_ids(log).groupBy(F.array_sort(F.array_distinct("ids")).alias("ids")).agg(F.count(F.lit(1)).alias("n"))
-    known = rows.withColumn("id", F.get("ids", F.lit(0))).join(ids, "id", "left_semi")
-    pairs = known.select(F.explode("ids").alias("a"), "ids", "n").select("a", F.explode("ids").alias("b"), "n")
+    numbered = with_all_ids(log).select("ids", F.monotonically_increasing_id().alias("row"))
+    seen = numbered.select("row", F.explode(F.array_distinct("ids")).alias("id"))
+    known = seen.join(ids.select("id", F.col(name).alias("name")), "id").groupBy("row").agg(F.sort_array(F.collect_list("name")).alias("ids"))
+    rows = known.groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
+    pairs = rows.select(F.explode("ids").alias("a"), "ids", "n").select("a", F.explode("ids").alias("b"), "n")
     return pairs.where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum("n").alias("w"))
 
 
@@ -151,6 +154,11 @@ def split_oversized(log: DataFrame, persons: DataFrame, most_ids: int = MOST_IDS
     A person with at most ``most_ids`` IDs stays one group.
     """
     large = persons.groupBy("person_key").agg(F.count(F.lit(1)).alias("ids")).where(F.col("ids") > most_ids)
-    ids = keep(persons.join(large, "person_key", "left_semi").select("id"), "oversized-ids")
-    groups = linked_groups(keep(shared_rows(log, ids), "shared-rows"))
-    return persons.join(groups, "id", "left").select("id", "person_key", F.coalesce("group_key", "person_key").alias("group_key"))
+    # Numbers in the order of the IDs, so that the smallest number of a group stands for its smallest ID.
+    ids = keep(persons.join(large, "person_key", "left_semi").select("id").orderBy("id").withColumn(
+        "number", F.monotonically_increasing_id()), "oversized-ids")
+    groups = linked_groups(keep(shared_rows(log, ids, "number"), "shared-rows"))
+    of = lambda number, name: ids.select(F.col("number").alias(number), F.col("id").alias(name))
+    named = groups.withColumnRenamed("id", "number").join(of("number", "id"), "number").withColumnRenamed(
+        "group_key", "first").join(of("first", "group_key"), "first").select("id", "group_key")
+    return persons.join(named, "id", "left").select("id", "person_key", F.coalesce("group_key", "person_key").alias("group_key"))

@@ -9,7 +9,8 @@ one record.
 Both sides of every join are read from tables written under the session's
 checkpoint folder. That cuts the lineage, so a lost executor's work restarts
 from the last table, and it puts a plain shuffle below each side of the join,
-the form in which adaptive execution splits the partition of a hot node.
+the form in which adaptive execution splits the partition of a hot node. Nodes are
+numbered in their order first, as numbers take far less room in shuffles than long IDs.
 """
 
 from __future__ import annotations
@@ -93,9 +94,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", l
     tables = _Tables(edges.sparkSession)
     given = tables.cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()))
-    nodes = given.select(F.col("src").alias("id")).unionByName(given.select(F.col("dst").alias("id"))).distinct()
-    pairs = given.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-    current = tables.cut(pairs.where(F.col("hi") != F.col("lo")).distinct())
+    nodes = tables.cut(given.select(F.col("src").alias("id")).unionByName(given.select(F.col("dst").alias("id"))).distinct().orderBy(
+        "id").withColumn("number", F.monotonically_increasing_id()))
+    # Self-loops only say that a node is there.
+    numbered = given.where(F.col("src") != F.col("dst"))
+    for end in ("src", "dst"):
+        numbered = tables.cut(numbered.join(nodes.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("number", f"{end}_number"))
+    pairs = numbered.select(F.greatest("src_number", "dst_number").alias("hi"), F.least("src_number", "dst_number").alias("lo"))
+    current = tables.cut(pairs.distinct())
     finished = current.limit(0)
     for _ in range(max_rounds):
         if current.isEmpty():
@@ -107,5 +113,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", l
         current = tables.cut(moved.join(done, "lo", "left_anti").select("hi", "lo"))
     else:
         raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
-    labels = finished.select(F.col("hi").alias("id"), F.col("lo").alias(label))
-    return tables.cut(nodes.join(labels, "id", "left").select("id", F.coalesce(label, "id").alias(label)))
+    smallest = finished.select("lo").distinct().join(nodes.select(F.col("number").alias("lo"), F.col("id").alias(label)), "lo")
+    labels = tables.cut(finished.join(tables.cut(smallest), "lo").select(F.col("hi").alias("number"), label))
+    return tables.cut(nodes.join(labels, "number", "left").select("id", F.coalesce(label, "id").alias(label)))

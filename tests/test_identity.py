@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from adpulse.operators import identity
+from adpulse.operators import components, identity
 from adpulse.operators.identity import (connected_components, hub_ids, identity_edges, identity_vertices,
                                         unified_profiles, update_components)
 from adpulse.operators.profiles import user_tag_profiles
@@ -113,3 +113,11 @@ def test_partitioning_changes_no_result(spark, data_root):
     assert rows_of(kpi_by_region(spread)) == rows_of(kpi_by_region(log))
     assert rows_of(connected_components(identity_edges(spread))) == rows_of(
         connected_components(identity_edges(log)))
+
+
+def test_components_compare_numbers_instead_of_long_ids(spark, monkeypatch):
+    compared, node_min = [], components.node_min
+    monkeypatch.setattr(components, "node_min", lambda edges: compared.append(edges.dtypes) or node_min(edges))
+    edges = spark.createDataFrame([("b", "c"), ("c", "d"), ("B", "é"), ("x", "x"), (None, "y")], EDGE_SCHEMA)
+    assert dict(map(tuple, connected_components(edges).collect())) == {"b": "b", "c": "b", "d": "b", "B": "B", "é": "B", "x": "x"}
+    assert compared and all(kinds == [("hi", "bigint"), ("lo", "bigint")] for kinds in compared)

@@ -85,3 +85,11 @@ def test_only_persons_with_too_many_ids_are_taken_apart(spark):
     assert all(person == group for i, (person, group) in got.items() if i not in large)
     assert {r.group_key for r in split_oversized(log, persons, most_ids=9).collect()} == {person for person, _ in got.values()}
     assert split_oversized(log.limit(0), persons.limit(0)).collect() == []
+
+
+def test_links_are_made_of_the_numbers_that_stand_for_ids(spark):
+    log = log_frame(spark, [{"imei": "1", "mac": "m"}] * 2 + [{"imei": "1", "idfa": "a"}, {"imei": "lone"}])
+    ids = spark.createDataFrame([("IM#1", 7), ("MC#m", 8), ("ID#a", 9)], "id string, number long")
+    links = shared_rows(log, ids, "number")
+    assert links.dtypes == [("a", "bigint"), ("b", "bigint"), ("w", "bigint")]
+    assert sorted(map(tuple, links.collect())) == [(7, 8, 2), (7, 9, 1), (8, 7, 2), (9, 7, 1)]
